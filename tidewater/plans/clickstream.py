@@ -239,7 +239,7 @@ def version_counts(valid: DataFrame) -> DataFrame:
                  F.count_distinct("data").alias("distinct_payloads")))
 
 
-def _latest_visit_rows(visits: DataFrame) -> DataFrame:
+def latest_visit_rows(visits: DataFrame) -> DataFrame:
     """Rows of each visit tied for its greatest load time, with the visit's date and feed."""
     w = Window.partitionBy("visit_id")
     return (visits
@@ -259,7 +259,7 @@ def visit_latest_version(visits: DataFrame) -> DataFrame:
     stats = (visits.groupBy("visit_id")
              .agg(F.count(F.lit(1)).alias("versions"),
                   F.min("meta_timestamp").alias("first_loaded")))
-    latest = (_latest_visit_rows(visits).groupBy("visit_id")
+    latest = (latest_visit_rows(visits).groupBy("visit_id")
               .agg(F.count(F.lit(1)).alias("_tied"),
                    F.count("watch_ids").alias("_lists"),
                    F.first("watch_ids").alias("_one"),
@@ -281,7 +281,7 @@ def visit_hit_links(visits: DataFrame) -> DataFrame:
     Empty and NULL lists give no rows, NULL elements are dropped, an id listed twice
     gives one row.
     """
-    return (_latest_visit_rows(visits)
+    return (latest_visit_rows(visits)
             .select("visit_id", F.explode("watch_ids").alias("watch_id"), "date", "meta_subproc_code")
             .where(F.col("watch_id").isNotNull())
             .dropDuplicates(["visit_id", "watch_id"]))
