@@ -109,7 +109,8 @@ def _file_stream(spark: SparkSession, path: str, schema, opts: dict) -> DataFram
     reader = spark.readStream.schema(schema).options(**opts)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
-    return reader.parquet(path)
+    # Landing folders are often split into sub-folders (per day or per load); take them all.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def _tagged_streams(spark: SparkSession, raw_path: str, visits_path: str,
