@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import clickstream as cs
 from tidewater.plans import incremental as inc
 from tidewater.session import new_output_root
-from tidewater.sources.sinks import read_versioned, write_new_version
+from tidewater.sources.sinks import read_versioned, write_new_version, write_replace
 from tidewater.sources.tables import read_table
 
 CHANGED_SINCE = dt.datetime(2024, 3, 1)
@@ -55,16 +55,18 @@ def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime
 
 
 def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
-              mart_path: str, options: inc.BatchOptions = OPTIONS) -> dict:
+              mart_path: str, options: inc.BatchOptions = OPTIONS,
+              decoded: DataFrame | None = None) -> dict:
     """One incremental run over rows loaded before ``until``, changed from ``since``.
 
     Upserts into the versioned mart at ``mart_path`` and returns the run's bounds.
     """
     spark = raw.sparkSession
     if until is not None:
-        raw = raw.where(F.col("meta_timestamp") < F.lit(until))
-        visits = visits.where(F.col("meta_timestamp") < F.lit(until))
-    rows, info = inc.incremental_batch(raw, visits, _changed(since), _changed(since), options)
+        before = F.col("meta_timestamp") < F.lit(until)
+        raw, visits = raw.where(before), visits.where(before)
+        decoded = decoded.where(before) if decoded is not None else None
+    rows, info = inc.incremental_batch(raw, visits, _changed(since), _changed(since), options, decoded)
     stored = read_versioned(spark, mart_path)
     merged = rows if stored is None else inc.upsert_keep_visit(stored, rows)
     info["path"] = write_new_version(merged, mart_path)
@@ -96,12 +98,19 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     """
     raw = read_table(spark, root, "raw_hits")
     visits = read_table(spark, root, "visits")
-    mart_path = mart_path or f"{new_output_root(spark, 'hits_mart_replay')}/hits_mart"
+    out = new_output_root(spark, "hits_mart_replay")
+    mart_path = mart_path or f"{out}/hits_mart"
     options = inc.BatchOptions(on_no_change="repair")
+    # Decode every payload once into a staged table in the shared folder; the daily
+    # runs then filter it by load time instead of parsing JSON again.
+    write_replace(cs.decode_hits(raw, options.pageview_rule, keep_payload=True), f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    write_replace(raw.select("meta_checkpoint", "meta_timestamp"), f"{out}/load_times")
+    load_times = spark.read.parquet(f"{out}/load_times")
     info = None
     for day in load_days(raw, visits):
         start = dt.datetime.combine(day, dt.time())
-        info = run_batch(raw, visits, start, start + dt.timedelta(days=1), mart_path, options)
+        info = run_batch(load_times, visits, start, start + dt.timedelta(days=1), mart_path, options, decoded)
     if info is None:
         return cs.full_mart(raw.limit(0), visits.limit(0))
     return spark.read.parquet(info["path"])

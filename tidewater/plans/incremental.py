@@ -74,41 +74,51 @@ def select_visits(visits: DataFrame, first_date: dt.date | None, changed: Column
 
 
 def backfill_hits(raw: DataFrame, batch_hits: DataFrame, links: DataFrame,
-                  pageview_rule: str = "all") -> DataFrame:
+                  pageview_rule: str = "all", decoded: DataFrame | None = None) -> DataFrame:
     """Decoded older hits that the linked visits list but the batch lacks.
 
     Only rows loaded no earlier than the first visit date are considered: a hit cannot
-    be loaded before its visit's day.
+    be loaded before its visit's day. With ``decoded`` (the log already decoded) no
+    payload is parsed again.
     """
     first_visit = links.agg(F.min("date")).first()[0]
     if first_visit is None:
         return batch_hits.limit(0)
     missing = links.select("watch_id").distinct().join(
         batch_hits.select("watch_id").distinct(), "watch_id", "left_anti")
-    candidates = raw.where(F.col("meta_timestamp") >= F.lit(dt.datetime.combine(first_visit, dt.time())))
-    ids = cs.valid_raw_rows(candidates).join(missing, "watch_id", "left_semi")
+    since = F.col("meta_timestamp") >= F.lit(dt.datetime.combine(first_visit, dt.time()))
+    if decoded is not None:
+        return decoded.where(since).join(missing, "watch_id", "left_semi")
+    ids = cs.valid_raw_rows(raw.where(since)).join(missing, "watch_id", "left_semi")
     return cs.decode_hits(ids.select("data", "meta_checkpoint", "meta_timestamp"),
                           pageview_rule, keep_payload=True)
 
 
 def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, visits_changed: Column,
-                      options: BatchOptions = BatchOptions()) -> tuple[DataFrame, dict]:
+                      options: BatchOptions = BatchOptions(),
+                      decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """Mart rows of one incremental run, and the bounds it used.
 
     The result holds one row per hit touched by the run: re-read hits and backfilled
     hits, each with its latest version and the greatest visit of the feed listing it
-    among the selected visits.
+    among the selected visits. ``decoded`` may supply the valid rows of ``raw`` already
+    decoded (with their payload), so that repeated runs parse each payload once.
     """
+    def decode(rows: DataFrame) -> DataFrame:
+        if decoded is None:
+            return cs.decode_hits(rows, options.pageview_rule, keep_payload=True)
+        return decoded
+
     least = raw.where(raw_changed).agg(F.min("meta_checkpoint")).first()[0]
     if least is None and options.on_no_change == "repair":
         # Nothing new in the hit log: only visits changed, so start from an empty
         # batch and let the backfill re-read the hits those visits list.
-        batch = cs.decode_hits(raw.limit(0), options.pageview_rule, keep_payload=True)
+        batch = decode(raw.limit(0)).limit(0)
         bound, first_date, gate_open, batch_min, source_min = None, None, True, None, None
     else:
         bound = least if least is not None else EPOCH
-        batch_raw = raw.where(F.col("meta_checkpoint") >= F.lit(bound))
-        batch = cs.decode_hits(batch_raw, options.pageview_rule, keep_payload=True)
+        in_batch = F.col("meta_checkpoint") >= F.lit(bound)
+        batch = decode(raw.where(in_batch)).where(in_batch)
         first_date = batch.agg(F.min("date")).first()[0]
         gate = gate_report(raw, bound).first()
         gate_open, batch_min, source_min = gate["gate_open"], gate["batch_min"], gate["source_min"]
@@ -116,7 +126,7 @@ def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, vi
     links = cs.visit_hit_links(chosen)
     hits = batch
     if gate_open:
-        hits = batch.unionByName(backfill_hits(raw, batch, links, options.backfill_pageview_rule))
+        hits = batch.unionByName(backfill_hits(raw, batch, links, options.backfill_pageview_rule, decoded))
     latest = cs.latest_version(hits)
     rows = cs.attach_visits(latest, cs.visit_of_hit(links, options.feed), options.process_code)
     info = {"bound": bound, "first_date": first_date, "gate_open": gate_open,
