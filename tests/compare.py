@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["raw_hits", "visits", "entities", "change_groups", "change_items", "field_names",
           "value_keys", "subscriptions", "target_groups", "object_inventory", "server_status",
-          "taxpayers", "events", "conversations", "orders"]
+          "taxpayers", "events", "conversations", "orders", "part"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,10 +1,12 @@
 """Hand-built replication tasks, catalogs, taxpayer numbers and message lines."""
 
 import datetime as dt
+import decimal
 
 import pytest
 
 from tidewater.plans import logs, quality, reconcile as rc
+from tidewater.sources.tables import impose_schema, query_typed
 
 SUBS = ("task_id long, master string, db string, schema_name string, obj string, targets string, "
         "target_type int, deleted int")
@@ -112,6 +114,28 @@ def test_table_argument_schema_is_checked(spark):
         quality.count_id_table(spark.createDataFrame([(1,)], "id long"))
 
 
+def test_declared_result_set_is_imposed_by_position(spark):
+    src = spark.createDataFrame([(7, "abc", 1.006), (8, "", None), (None, None, 12.5)],
+                                "a long, b string, c double")
+    got = query_typed(spark, "SELECT b, a, c FROM {t}", "name VARCHAR(3), code INT, qty DECIMAL(10,2)", t=src)
+    assert got.columns == ["name", "code", "qty"]
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["string", "int", "decimal(10,2)"]
+    rows = sorted(got.collect(), key=lambda r: (r["code"] is None, r["code"]))
+    assert [tuple(r) for r in rows] == [("abc", 7, decimal.Decimal("1.01")), ("", 8, None),
+                                        (None, None, decimal.Decimal("12.50"))]
+
+
+def test_declared_result_set_rejects_misfits(spark):
+    src = spark.createDataFrame([("abcd", 1)], "b string, a long")
+    with pytest.raises(ValueError):
+        impose_schema(src, "only INT")
+    with pytest.raises(Exception, match="longer than 3"):
+        impose_schema(src, "name VARCHAR(3), code INT").collect()
+    big = spark.createDataFrame([(10 ** 12,)], "a long")
+    with pytest.raises(Exception):
+        impose_schema(big, "code INT").collect()
+
+
 LINES = "run long, line_no long, line string"
 
 

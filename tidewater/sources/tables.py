@@ -38,19 +38,33 @@ def values_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructTyp
     return spark.createDataFrame(list(rows), schema)
 
 
-def impose_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _declared(src: str, field: T.StructField) -> F.Column:
+    """One column cast to its declared type; a text longer than a CHAR/VARCHAR bound fails."""
+    col = F.col(f"`{src}`")
+    if isinstance(field.dataType, (T.VarcharType, T.CharType)):
+        bound = field.dataType.length
+        text = col.cast("string")
+        message = F.lit(f"value of {field.name} is longer than {bound} characters")
+        return F.when(F.length(text) > bound, F.raise_error(message)).otherwise(text).alias(field.name)
+    return col.cast(field.dataType).alias(field.name)
+
+
+def impose_schema(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Rename and cast columns by position to a declared schema.
 
-    The number of columns must match; a value that does not fit its declared type is
-    an error, as a declared result set would be.
+    ``schema`` is a ``StructType`` or DDL text such as ``"name VARCHAR(20), qty INT"``.
+    The number of columns must match; a value that does not fit its declared type
+    (a number out of range, a text over its length bound) is an error, as a declared
+    result set would be. Spark keeps CHAR/VARCHAR values as strings.
     """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"result has {len(df.columns)} columns, declared {len(schema.fields)}")
-    return df.select(*[F.col(f"`{src}`").cast(f.dataType).alias(f.name)
-                       for src, f in zip(df.columns, schema.fields)])
+    return df.select(*[_declared(src, f) for src, f in zip(df.columns, schema.fields)])
 
 
-def read_remote_typed(spark: SparkSession, url: str, query: str, schema: T.StructType,
+def read_remote_typed(spark: SparkSession, url: str, query: str, schema: T.StructType | str,
                       properties: Mapping[str, str] | None = None) -> DataFrame:
     """Run ``query`` on a JDBC source and impose the declared names and types by position.
 
@@ -67,6 +81,17 @@ def read_remote_typed(spark: SparkSession, url: str, query: str, schema: T.Struc
     return impose_schema(reader.load(), schema)
 
 
+def query_typed(spark: SparkSession, query: str, schema: T.StructType | str,
+                **tables: DataFrame) -> DataFrame:
+    """Run ``query`` over the given tables and impose the declared names and types by position.
+
+    The tables stand for a database reached through the session (for example one
+    mounted as a catalog); the query names each as ``{name}``. The query's own
+    column names do not matter, only their number and order.
+    """
+    return impose_schema(spark.sql(query, **tables), schema)
+
+
 def check_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Return ``df`` when its columns match the declared names and types exactly, else raise."""
     got = [(f.name, f.dataType) for f in df.schema.fields]
