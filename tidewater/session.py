@@ -34,13 +34,17 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names this folder; it must be visible to every executor. Only when it
-    is unset (a local run) is a fresh local folder chosen and recorded in the session.
+    A cluster names this folder; it must be visible to every executor. Only in a
+    local run, when it is unset, is a fresh local folder chosen and recorded in the
+    session; on a cluster an unset folder is an error, since a machine-local folder
+    would not survive the loss of an executor.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="tidewater-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
