@@ -1,19 +1,15 @@
 import os
-import tempfile
 
 import pytest
 
-from tidewater.session import build_session
+from tidewater.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tidewater-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidewater-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_dir(session)
     yield session
 
 

@@ -118,9 +118,10 @@ def timestamp_ntz_text(c: ColumnOrName) -> Column:
     (and no daylight-saving gap) takes part.
     """
     c = _col(c)
-    rx = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    ok = c.rlike(rx)
-    parts = [F.regexp_extract(c, rx, i).try_cast("int") for i in range(1, 7)]
+    ok = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    # The layout is fixed once the pattern matches, so the parts sit at known offsets.
+    parts = [F.substring(c, pos, n).try_cast("int")
+             for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
 

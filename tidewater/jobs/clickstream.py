@@ -13,11 +13,11 @@ from tidewater.plans import clickstream as cs
 from tidewater.plans import hit_reports as rep
 from tidewater.session import new_output_root
 from tidewater.sources.sinks import write_replace
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_small_scan
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_hits")
+    return spread_small_scan(read_table(spark, root, "raw_hits"))
 
 
 def _visits(spark: SparkSession, root: str) -> DataFrame:

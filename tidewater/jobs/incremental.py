@@ -11,12 +11,17 @@ from tidewater.plans import clickstream as cs
 from tidewater.plans import incremental as inc
 from tidewater.session import new_output_root
 from tidewater.sources.sinks import read_versioned, write_new_version, write_replace
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_small_scan
 
 CHANGED_SINCE = dt.datetime(2024, 3, 1)
 OPTIONS = inc.BatchOptions()
 
 
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    """The hit log for the jobs that decode it."""
+    return spread_small_scan(read_table(spark, root, "raw_hits"))
+
+
 def _changed(since: dt.datetime):
     return F.col("meta_timestamp") >= F.lit(since)
 
@@ -31,7 +36,7 @@ def backfill_gate(spark: SparkSession, root: str, changed_since: dt.datetime = C
 
 
 def visits_lookback(spark: SparkSession, root: str, changed_since: dt.datetime = CHANGED_SINCE) -> DataFrame:
-    raw = read_table(spark, root, "raw_hits")
+    raw = _raw(spark, root)
     bound = inc.checkpoint_bound(raw, _changed(changed_since))
     first_date = (cs.decode_hits(raw.where(F.col("meta_checkpoint") >= F.lit(bound)))
                   .agg(F.min("date")).first()[0])
@@ -41,7 +46,7 @@ def visits_lookback(spark: SparkSession, root: str, changed_since: dt.datetime =
 
 def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime = CHANGED_SINCE) -> DataFrame:
     """The decoded batch of one run plus the older hits re-read for its visits."""
-    raw = read_table(spark, root, "raw_hits")
+    raw = _raw(spark, root)
     visits = read_table(spark, root, "visits")
     bound = inc.checkpoint_bound(raw, _changed(changed_since))
     batch = cs.decode_hits(raw.where(F.col("meta_checkpoint") >= F.lit(bound)), keep_payload=True)
@@ -77,7 +82,7 @@ def hits_mart_incremental(spark: SparkSession, root: str, mart_path: str | None
                           changed_since: dt.datetime = CHANGED_SINCE) -> DataFrame:
     """One incremental batch upserted into the mart at ``mart_path`` (a new mart if absent)."""
     mart_path = mart_path or f"{new_output_root(spark, 'hits_mart')}/hits_mart"
-    info = run_batch(read_table(spark, root, "raw_hits"), read_table(spark, root, "visits"),
+    info = run_batch(_raw(spark, root), read_table(spark, root, "visits"),
                      changed_since, None, mart_path)
     return spark.read.parquet(info["path"])
 
@@ -96,7 +101,7 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     Each run sees only rows loaded by the end of its day, and its changed rows are
     that day's loads; a day with only visit loads repairs hits instead of reloading.
     """
-    raw = read_table(spark, root, "raw_hits")
+    raw = _raw(spark, root)
     visits = read_table(spark, root, "visits")
     out = new_output_root(spark, "hits_mart_replay")
     mart_path = mart_path or f"{out}/hits_mart"

@@ -121,7 +121,11 @@ def check_payloads(raw: DataFrame) -> DataFrame:
     reason = (F.when(bad_json, F.lit("bad_json"))
               .when(missing, F.lit("missing_key"))
               .when(bad_value, F.lit("bad_value")))
-    return raw.withColumn("_p", _parsed(F.col("data"))).withColumn("reason", reason)
+    # The parse sits in a one-element generator so that the optimizer cannot copy the
+    # parser into every filter and projection that reads a field: each payload is
+    # parsed exactly once.
+    parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data")))).alias("_p"))
+    return parsed.withColumn("reason", reason)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:

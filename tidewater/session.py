@@ -24,6 +24,9 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # The decoded hit rows are wide (a 23-field payload struct next to the
+               # typed columns); let whole-stage code generation cover them.
+               .config("spark.sql.codegen.maxFields", "400")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
@@ -31,23 +34,28 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names this folder; it must be visible to every executor. Only in a
-    local run, when it is unset, is a fresh local folder chosen and recorded in the
-    session; on a cluster an unset folder is an error, since a machine-local folder
-    would not survive the loss of an executor.
+    local run, when it is unset, is a fresh local folder chosen, once per
+    application; on a cluster an unset folder is an error, since a machine-local
+    folder would not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        current = tempfile.mkdtemp(prefix="tidewater-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        current = _LOCAL_FOLDERS.get(sc.applicationId)
+        if current is None:
+            current = tempfile.mkdtemp(prefix="tidewater-ckpt-")
+            _LOCAL_FOLDERS[sc.applicationId] = current
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
