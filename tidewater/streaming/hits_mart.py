@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.plans import clickstream as cs
 from tidewater.session import checkpoint_dir, new_output_root
 from tidewater.sources.sinks import committed_versions
+from tidewater.sources.tables import spread_small_scan
 
 _HIT_COLS = [f.name for f in cs.RAW_HITS_SCHEMA.fields]
 _VISIT_COLS = [f.name for f in cs.VISITS_SCHEMA.fields]
@@ -58,19 +59,23 @@ def process_batch(batch: DataFrame, batch_id: int, state_root: str, feed: str =
     spark = batch.sparkSession
     hits_t, visits_t, mart_t = (f"{state_root}/{n}" for n in ("hits", "visits", "mart"))
     batch = batch.persist()
+    # The decoded hits of the batch are read three times (keys, versions, ids to
+    # republish); they are decoded once and kept for the length of the batch.
+    incoming = None
     try:
-        raw = batch.where(F.col("_kind") == "hit").select(*_HIT_COLS)
+        raw = spread_small_scan(batch.where(F.col("_kind") == "hit").select(*_HIT_COLS))
         new_visits = batch.where(F.col("_kind") == "visit").select(*_VISIT_COLS)
 
         # Hits: latest version per key over stored and new versions.
-        incoming = cs.decode_hits(raw, keep_payload=True)
+        incoming = cs.decode_hits(raw, keep_payload=True).persist()
         stored = _read_before(spark, hits_t, batch_id)
         if stored is None:
-            stored = _decoded_schema_frame(spark)
-        keys = incoming.select(*cs.HIT_KEY).distinct()
-        touched = stored.join(keys, cs.HIT_KEY, "left_semi").unionByName(incoming)
-        updated = cs.latest_version(touched, cluster_by_watch=False)
-        hits_next = stored.join(keys, cs.HIT_KEY, "left_anti").unionByName(updated)
+            hits_next = cs.latest_version(incoming, cluster_by_watch=False)
+        else:
+            keys = incoming.select(*cs.HIT_KEY).distinct()
+            touched = stored.join(keys, cs.HIT_KEY, "left_semi").unionByName(incoming)
+            updated = cs.latest_version(touched, cluster_by_watch=False)
+            hits_next = stored.join(keys, cs.HIT_KEY, "left_anti").unionByName(updated)
         _write(hits_next, hits_t, batch_id)
         hits_next = spark.read.parquet(_version_path(hits_t, batch_id))
 
@@ -98,6 +103,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_root: str, feed: str =
             stored_m.join(recompute, "watch_id", "left_anti").unionByName(rows))
         _write(mart_next, mart_t, batch_id)
     finally:
+        if incoming is not None:
+            incoming.unpersist()
         batch.unpersist()
 
 
