@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
+from tidewater.plans import hit_reports as rep
 
 D = dt.date(2024, 1, 9)
 T = dt.datetime(2024, 1, 9, 12, 0)
@@ -143,3 +144,25 @@ def test_mart_takes_greatest_visit_of_the_feed(spark):
     ], cs.VISITS_SCHEMA)
     mart = {int(r["watch_id"]): r["visit_id"] for r in cs.full_mart(hits, visits).collect()}
     assert mart == {1: 20, 2: None}
+
+
+def test_title_edits_repeats_and_the_day_of_the_latest_version(spark):
+    later = T + dt.timedelta(days=2)
+    rows = [
+        (payload("1", title="a"), T), (payload("1", title="a"), T),          # exact repeat
+        (payload("2", title=""), T), (payload("2", title="x"), T),           # NULL title edited
+        (payload("3", title="p", date="2024-01-09"), T),
+        (payload("3", title="q", date="2024-01-10"), later),                 # latest moves the day
+        (payload("4", title="z"), T),
+    ]
+    got = {r["date"]: tuple(r)[1:] for r in rep.title_edit_profile(
+        cs.decode_hits(raw(spark, rows), keep_payload=True)).collect()}
+    assert got == {D: (3, 1, 5, 1), dt.date(2024, 1, 10): (1, 1, 2, 0)}
+
+
+def test_busiest_client_ties_go_to_the_smallest_id(spark):
+    rows = [(payload(str(i), client=c), T) for i, c in enumerate(["b", "b", "a", "a", "c"])]
+    latest = cs.latest_version(cs.decode_hits(raw(spark, rows), keep_payload=True))
+    (row,) = rep.busiest_client_daily(latest).collect()
+    assert (row["hits"], row["clients"], row["top_client"], row["top_hits"]) == (5, 3, "a", 2)
+    assert abs(row["top_share"] - 0.4) < 1e-12

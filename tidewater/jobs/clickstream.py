@@ -158,3 +158,13 @@ def top_clients_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def earliest_load_ties(spark: SparkSession, root: str) -> DataFrame:
     return rep.earliest_load_ties(_raw(spark, root))
+
+
+def title_edit_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many hits were re-sent with an edited title, per day, and what the versions cost."""
+    return rep.title_edit_profile(cs.decode_hits(_raw(spark, root), keep_payload=True))
+
+
+def busiest_client_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest client of each day and its share of the day's hits."""
+    return rep.busiest_client_daily(_latest(spark, root))

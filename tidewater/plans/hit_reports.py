@@ -62,6 +62,46 @@ def http_error_pages(latest: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hits"), F.max("date_time").alias("last_seen")))
 
 
+def title_edit_profile(decoded: DataFrame) -> DataFrame:
+    """Per hit day: hits, hits re-sent with an edited title, versions and exact repeats.
+
+    ``decoded`` must carry the ``data`` payload. A hit's day is that of its latest
+    version (greatest load time, then payload text). A hit is edited when its
+    versions carry more than one title, NULL counting as a title of its own. Repeat
+    rows are versions whose payload equals an earlier version of the same hit; they
+    are what the latest-version step discards for free. Two aggregations: one on the
+    hit key, one on the day, both with a partial step.
+    """
+    per_hit = (decoded.groupBy(*HIT_KEY)
+               .agg(F.max_by("date", F.struct("meta_timestamp", "data")).alias("date"),
+                    F.count(F.lit(1)).alias("versions"),
+                    F.count_distinct("data").alias("payloads"),
+                    F.count_distinct(F.coalesce(F.col("title"), F.lit(""))).alias("titles")))
+    return (per_hit.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count_if(F.col("titles") > 1).alias("edited_hits"),
+                 F.sum("versions").alias("versions"),
+                 F.sum(F.col("versions") - F.col("payloads")).alias("repeat_rows")))
+
+
+def busiest_client_daily(latest: DataFrame) -> DataFrame:
+    """Per day: hits, clients, and the client sending most hits with its share.
+
+    A crawler shows up as one client holding a large share of a day. Ties go to the
+    smallest client id. Counts per (day, client) are combined map-side first, and the
+    busiest client is the least ``(-hits, client_id)`` pair, itself a partial
+    aggregate, so no day's clients are ever gathered in one task.
+    """
+    counts = latest.groupBy("date", "client_id").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.struct((-F.col("n")).alias("neg_hits"), F.col("client_id")))
+    return (counts.groupBy("date")
+            .agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("clients"), top.alias("_top"))
+            .select("date", "hits", "clients",
+                    F.col("_top.client_id").alias("top_client"),
+                    (-F.col("_top.neg_hits")).alias("top_hits"),
+                    ((-F.col("_top.neg_hits")) / F.col("hits")).alias("top_share")))
+
+
 def rank_within(counts: DataFrame, part: str, measure: str, k: int) -> DataFrame:
     """Rows whose ``measure`` ranks in the top ``k`` of their ``part``, ties kept.
 
