@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
+from tidewater.sources.sinks import stage
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -119,6 +120,10 @@ def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, vi
         bound = least if least is not None else EPOCH
         in_batch = F.col("meta_checkpoint") >= F.lit(bound)
         batch = decode(raw.where(in_batch)).where(in_batch)
+        if decoded is None:
+            # The batch is read by the first-date bound, the backfill and the mart rows;
+            # it is decoded once and staged in the shared checkpoint folder.
+            batch = stage(batch)
         first_date = batch.agg(F.min("date")).first()[0]
         gate = gate_report(raw, bound).first()
         gate_open, batch_min, source_min = gate["gate_open"], gate["batch_min"], gate["source_min"]
