@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.functions.columns import row_hash
 from tidewater.operators.merge import change_feed, merge_soft_delete, merge_stats
 from tidewater.plans import history as h
-from tidewater.sources.sinks import read_versioned, write_new_version
+from tidewater.sources.sinks import read_versioned, stage, write_new_version
 from tidewater.sources.tables import read_table
 
 SPEC = h.TrackedField()
@@ -98,8 +98,10 @@ def sync_intervals(source: DataFrame, table_path: str, run_ts: dt.datetime) -> t
     target = read_versioned(spark, table_path)
     if target is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
+    # The source is read by the key check and by the merge; it is built once and
+    # staged in the shared checkpoint folder.
     merged = merge_soft_delete(target.drop("change") if "change" in target.columns else target,
-                               hashed(source), INTERVAL_KEY, INTERVAL_PAYLOAD, run_ts)
+                               stage(hashed(source)), INTERVAL_KEY, INTERVAL_PAYLOAD, run_ts)
     path = write_new_version(merged, table_path)
     written = spark.read.parquet(path)
     return written, merge_stats(change_feed(written, INTERVAL_KEY))
