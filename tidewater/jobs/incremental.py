@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime
     return out.drop("data")
 
 
+def batch_rows(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
+               options: inc.BatchOptions = OPTIONS,
+               decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Mart rows of one incremental run over rows loaded before ``until``, changed from ``since``."""
+    if until is not None:
+        before = F.col("meta_timestamp") < F.lit(until)
+        raw, visits = raw.where(before), visits.where(before)
+        decoded = decoded.where(before) if decoded is not None else None
+    return inc.incremental_batch(raw, visits, _changed(since), _changed(since), options, decoded)
+
+
 def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
               mart_path: str, options: inc.BatchOptions = OPTIONS,
               decoded: DataFrame | None = None) -> dict:
@@ -67,11 +79,7 @@ def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.d
     Upserts into the versioned mart at ``mart_path`` and returns the run's bounds.
     """
     spark = raw.sparkSession
-    if until is not None:
-        before = F.col("meta_timestamp") < F.lit(until)
-        raw, visits = raw.where(before), visits.where(before)
-        decoded = decoded.where(before) if decoded is not None else None
-    rows, info = inc.incremental_batch(raw, visits, _changed(since), _changed(since), options, decoded)
+    rows, info = batch_rows(raw, visits, since, until, options, decoded)
     stored = read_versioned(spark, mart_path)
     merged = rows if stored is None else inc.upsert_keep_visit(stored, rows)
     info["path"] = write_new_version(merged, mart_path)
@@ -95,11 +103,16 @@ def load_days(raw: DataFrame, visits: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect()]
 
 
-def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = None) -> DataFrame:
+def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = None,
+                     parallel_runs: int = 8) -> DataFrame:
     """Replay the incremental load once per load day, oldest first, and return the final mart.
 
     Each run sees only rows loaded by the end of its day, and its changed rows are
     that day's loads; a day with only visit loads repairs hits instead of reloading.
+    A run's rows depend on the log and the visits only, never on the mart, so each
+    day appends just its own rows to a staged table, and the upserts of all days are
+    folded into the mart in one pass at the end: each day costs its batch, not a
+    rewrite of the mart.
     """
     raw = _raw(spark, root)
     visits = read_table(spark, root, "visits")
@@ -112,10 +125,22 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     decoded = spark.read.parquet(f"{out}/decoded")
     write_replace(raw.select("meta_checkpoint", "meta_timestamp"), f"{out}/load_times")
     load_times = spark.read.parquet(f"{out}/load_times")
-    info = None
-    for day in load_days(raw, visits):
+    runs_path = f"{out}/runs"
+    days = load_days(raw, visits)
+
+    def one_run(run: int, day: dt.date) -> None:
         start = dt.datetime.combine(day, dt.time())
-        info = run_batch(load_times, visits, start, start + dt.timedelta(days=1), mart_path, options, decoded)
-    if info is None:
+        rows, _ = batch_rows(load_times, visits, start, start + dt.timedelta(days=1), options, decoded)
+        # Each run writes its own folder, so runs can be written at the same time.
+        rows.write.parquet(f"{runs_path}/run={run}")
+
+    # The runs are independent, so several are submitted at once; each is a Spark job
+    # of its own and the scheduler shares the cluster between them.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        for done in [pool.submit(one_run, run, day) for run, day in enumerate(days)]:
+            done.result()
+    if not days:
         return cs.full_mart(raw.limit(0), visits.limit(0))
-    return spark.read.parquet(info["path"])
+    runs = spark.read.parquet(runs_path).withColumnRenamed("run", "_run")
+    path = write_new_version(inc.fold_runs(runs), mart_path)
+    return spark.read.parquet(path)

@@ -147,3 +147,22 @@ def upsert_keep_visit(stored: DataFrame, batch: DataFrame) -> DataFrame:
                 .drop("_prior_visit").select(*cs.MART_COLUMNS))
     kept = stored.join(batch.select(*cs.HIT_KEY), cs.HIT_KEY, "left_anti")
     return incoming.unionByName(kept.select(*cs.MART_COLUMNS))
+
+
+def fold_runs(runs: DataFrame, run_col: str = "_run") -> DataFrame:
+    """The mart that upserting each run's rows in ``run_col`` order would leave.
+
+    An upsert replaces a hit's row with the incoming one, and an incoming row with no
+    visit keeps the stored visit. So each hit ends with the columns of the last run
+    that touched it, and the visit of the last run that gave it one. Both are
+    per-key aggregates with a partial step, so the whole sequence of upserts costs one
+    shuffle on the hit key instead of one mart rewrite per run.
+    """
+    others = [c for c in cs.MART_COLUMNS if c not in cs.HIT_KEY]
+    last = F.max_by(F.struct(*others), F.col(run_col))
+    visit = F.max(F.when(F.col("visit_id").isNotNull(), F.struct(F.col(run_col), F.col("visit_id"))))
+    folded = runs.groupBy(*cs.HIT_KEY).agg(last.alias("_last"), visit.alias("_visit"))
+    cols = [F.col(f"_last.{c}").alias(c) for c in others]
+    return (folded.select(*cs.HIT_KEY, *cols, F.col("_visit.visit_id").alias("_v"))
+            .withColumn("visit_id", F.col("_v")).drop("_v")
+            .select(*cs.MART_COLUMNS))
