@@ -171,3 +171,35 @@ def test_unrolled_check_digits_accept_exactly_one_suffix():
     for stem in ("".join(p) for p in itertools.islice(itertools.product("0123456789", repeat=9), 0, 5000, 97)):
         valid = [d for d in "0123456789" if int(d) == check(stem)]
         assert len(valid) == 1
+
+
+def test_allocation_gaps_match_day_by_day_coverage(spark):
+    d = dt.date
+    rows = [
+        (1, 10, d(2024, 1, 1), d(2024, 1, 5)), (1, 11, d(2024, 1, 5), d(2024, 1, 9)),   # touching
+        (1, 12, d(2024, 1, 20), d(2024, 2, 1)), (1, 13, d(2024, 1, 25), d(2024, 1, 28)),  # nested
+        (1, 14, d(2024, 3, 1), d(2024, 12, 31)),
+        (2, 20, d(2024, 6, 1), d(2024, 5, 1)),                                            # inverted
+        (2, 21, d(2024, 2, 1), d(2024, 2, 1)),                                            # empty
+        (2, 22, d(2024, 2, 10), d(2024, 3, 10)), (2, 23, d(2024, 2, 10), d(2024, 3, 10)),  # repeated span
+        (3, 30, d(2024, 12, 1), d(2024, 12, 31)),
+    ]
+    iv = spark.createDataFrame(rows, "entity_id long, value_id long, date_from date, date_to date")
+    got = sorted(tuple(r) for r in h.allocation_gaps(iv).collect())
+    # Brute force: walk each day from the entity's first covering interval to year end.
+    want = []
+    end = d(2024, 12, 31)
+    for e in sorted({r[0] for r in rows}):
+        spans = [(a, b) for ent, _, a, b in rows if ent == e and a < b]
+        day, gap_start = min(a for a, _ in spans), None
+        while day < end:
+            covered = any(a <= day < b for a, b in spans)
+            if not covered and gap_start is None:
+                gap_start = day
+            if covered and gap_start is not None:
+                want.append((e, gap_start, day, (day - gap_start).days))
+                gap_start = None
+            day += dt.timedelta(days=1)
+        if gap_start is not None:
+            want.append((e, gap_start, end, (end - gap_start).days))
+    assert got == sorted(want)

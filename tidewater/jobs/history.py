@@ -57,6 +57,11 @@ def value_key_resolution(spark: SparkSession, root: str) -> DataFrame:
                                   _t(spark, root, "value_keys"), SPEC)
 
 
+def allocation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spans without an allocated work item in each entity's history."""
+    return h.allocation_gaps(history_intervals(spark, root), SPEC)
+
+
 def allocation_as_of(spark: SparkSession, root: str) -> DataFrame:
     return h.allocation_as_of(intervals_from(spark, root), ALLOCATION_DATE)
 

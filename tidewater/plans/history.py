@@ -197,6 +197,31 @@ def interval_anomalies(intervals: DataFrame) -> DataFrame:
     return inverted.unionByName(overlap)
 
 
+def allocation_gaps(intervals: DataFrame, spec: TrackedField = TrackedField()) -> DataFrame:
+    """Spans in which an entity has no allocated work item, from its first interval on.
+
+    Only non-empty intervals cover days (inverted ones are anomalies, not coverage),
+    and bounds are half-open. Ordered by start, an interval opens a gap when it starts
+    after every earlier interval of the entity has ended; the days after the last end,
+    up to 31 December of the ``as_of`` year, form a trailing gap. Gaps appear where a
+    change to a key that resolves to no work item was dropped. One window partitioned
+    by entity, whose intervals are at most one per day.
+    """
+    iv = (intervals.where(F.col("date_from") < F.col("date_to"))
+          .select("entity_id", "date_from", "date_to"))
+    w = (Window.partitionBy("entity_id").orderBy("date_from", "date_to")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    inner = (iv.withColumn("_covered", F.max("date_to").over(w))
+             .where(F.col("_covered") < F.col("date_from"))
+             .select("entity_id", F.col("_covered").alias("gap_from"), F.col("date_from").alias("gap_to")))
+    end = F.lit(dt.date(spec.as_of.year, 12, 31))
+    trailing = (iv.groupBy("entity_id").agg(F.max("date_to").alias("gap_from"))
+                .where(F.col("gap_from") < end)
+                .select("entity_id", "gap_from", end.alias("gap_to")))
+    return (inner.unionByName(trailing)
+            .withColumn("days", F.datediff("gap_to", "gap_from")))
+
+
 def current_value_drift(entities: DataFrame, intervals: DataFrame, value_keys: DataFrame,
                         spec: TrackedField = TrackedField()) -> DataFrame:
     """Entities whose recorded current value is not the value of their latest interval."""
