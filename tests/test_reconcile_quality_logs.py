@@ -56,6 +56,27 @@ def test_every_action_is_reached(spark):
                     5: (None, "P", "PROCEDURE"), 6: (None, None, None), 7: (None, None, None)}
 
 
+def test_replica_staleness_counts_each_held_object_once(spark):
+    tasks = spark.createDataFrame([
+        (1, "d", "s", "newer", "r1", True), (2, "d", "s", "newer", "r1", True),   # named twice
+        (3, "d", "s", "same", "r1", True),
+        (4, "d", "s", "conflict", "r1", True),
+        (5, "d", "s", "undated", "r1", True),
+        (6, "d", "s", "newer", "r2", True),
+    ], "task_id long, db string, schema_name string, obj string, target string, kept boolean")
+    inv = spark.createDataFrame([
+        ("m", "d", "s", "newer", "FN", NEW), ("r1", "d", "s", "newer", "FN", OLD),
+        ("r2", "d", "s", "newer", "FN", NEW),
+        ("m", "d", "s", "same", "P ", OLD), ("r1", "d", "s", "same", "P", NEW),
+        ("m", "d", "s", "conflict", "P ", NEW), ("r1", "d", "s", "conflict", "V ", OLD),
+        ("m", "d", "s", "undated", "P ", NEW), ("r1", "d", "s", "undated", "P ", None),
+    ], INV)
+    got = {r["target"]: (r["objects"], r["stale"], r["max_lag_seconds"])
+           for r in rc.replica_staleness(tasks, inv, "m").collect()}
+    lag = int((NEW - OLD).total_seconds())
+    assert got == {"r1": (2, 1, lag), "r2": (1, 0, None)}
+
+
 def test_unreachable_and_audit_rows(spark):
     tasks = spark.createDataFrame([(1, "d", "s", "o", "up"), (1, "d", "s", "o", "down"),
                                    (1, "d", "s", "o", "silent"), (1, "d", "s", "o", "unknown")],

@@ -45,6 +45,12 @@ def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     return rc.sync_plan(kept, _t(spark, root, "object_inventory"), MASTER)
 
 
+def replica_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """How far each reachable destination lags the master on the objects it holds."""
+    kept = _quarantine(spark, root).where("kept")
+    return rc.replica_staleness(kept, _t(spark, root, "object_inventory"), MASTER)
+
+
 def sync_work_list(spark: SparkSession, root: str) -> DataFrame:
     return rc.sync_work_list(sync_plan(spark, root))
 
