@@ -97,21 +97,22 @@ def test_unreachable_and_audit_rows(spark):
                    (2, "up", None, "type conflict")]
 
 
+# Made-up taxpayer numbers for the test: the valid ones were built by computing their
+# check digits, so they belong to nobody.
 @pytest.mark.parametrize("raw, tax_id, status", [
     (None, None, "missing"),
-    ("7707083893", "7707083893", "valid"),
-    ("7707083893   ", "7707083893", "valid"),
-    ("500100732259", "500100732259", "valid"),
+    ("2468135796", "2468135796", "valid"),
+    ("2468135796   ", "2468135796", "valid"),
+    ("246813579072", "246813579072", "valid"),
     ("0000000000", "0000000000", "valid"),
-    ("7707083894", None, "bad_checksum"),
+    ("2468135797", None, "bad_checksum"),
     ("123", None, "bad_length"),
-    (" 7707083893", None, "non_digit"),
-    ("770708389O", None, "non_digit"),
-    ("770708389\n", None, "non_digit"),
-    ("٧٧٠٧٠٨٣٨٩٣", None, "non_digit"),
+    (" 2468135796", None, "non_digit"),
+    ("246813579O", None, "non_digit"),
+    ("246813579\n", None, "non_digit"),
+    ("٢٤٦٨١٣٥٧٩٦", None, "non_digit"),
 ])
 def test_tax_id_rules(spark, raw, tax_id, status):
-    # Made-up taxpayer numbers for the test; only their check digits matter.
     df = spark.createDataFrame([(1, raw)], "taxpayer_id long, raw_tin string")
     row = quality.validate_tax_ids(df).collect()[0]
     assert (row["tax_id"], row["status"]) == (tax_id, status)
