@@ -30,10 +30,13 @@ def spread_small_scan(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     already reads as many tasks and is returned untouched, so no shuffle is added at
     scale; filters applied later still reach the scan.
     """
-    want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # A session without RDD access (Spark Connect) plans the scan itself.
         return df
-    return df.repartition(want)
+    return df if tasks >= want else df.repartition(want)
 
 
 def tag_sources(frames: Mapping[tuple[str, str], DataFrame],
