@@ -192,3 +192,18 @@ def test_folding_runs_equals_upserting_them_in_order(spark):
     assert got == want
     visits = {int(r["watch_id"]): r["visit_id"] for r in inc.fold_runs(tagged).collect()}
     assert visits == {1: 10, 2: 10, 3: 10, 4: 30, 5: None}
+
+
+def test_visit_lengths_count_distinct_listed_ids(spark):
+    ids = [Decimal(i) for i in range(1, 121)]
+    visits = spark.createDataFrame([
+        (1, [Decimal(5), Decimal(5), None, Decimal(6)], D, "visits", T),   # repeats and a NULL id
+        (2, None, D, "visits", T),                                         # NULL list
+        (3, [], D, "visits", T),                                           # empty list
+        (4, ids, D, "visits", T),                                          # a crawler-like visit
+        (5, [Decimal(7)], D, "visits_alt", T),
+    ], cs.VISITS_SCHEMA)
+    got = {r["meta_subproc_code"]: tuple(r)[2:] for r in
+           rep.visit_length_profile(cs.visit_latest_version(visits)).collect()}
+    assert got == {"visits": (4, 2, 122, 120, 0, 1, 0, 0, 1),
+                   "visits_alt": (1, 0, 1, 1, 1, 0, 0, 0, 0)}

@@ -168,3 +168,8 @@ def title_edit_profile(spark: SparkSession, root: str) -> DataFrame:
 def busiest_client_daily(spark: SparkSession, root: str) -> DataFrame:
     """The busiest client of each day and its share of the day's hits."""
     return rep.busiest_client_daily(_latest(spark, root))
+
+
+def visit_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many hits the visits of each day and feed list, in length bands."""
+    return rep.visit_length_profile(cs.visit_latest_version(_visits(spark, root)))

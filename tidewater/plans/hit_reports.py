@@ -102,6 +102,31 @@ def busiest_client_daily(latest: DataFrame) -> DataFrame:
                     ((-F.col("_top.neg_hits")) / F.col("hits")).alias("top_share")))
 
 
+# Bands of distinct listed hits per visit: (lower, upper, column); None is unbounded.
+VISIT_LENGTH_BANDS = [(1, 1, "visits_1"), (2, 5, "visits_2_5"), (6, 20, "visits_6_20"),
+                      (21, 100, "visits_21_100"), (101, None, "visits_over_100")]
+
+
+def visit_length_profile(latest_visits: DataFrame) -> DataFrame:
+    """Per visit day and feed: visits, listed hits, the longest visit and visits per length band.
+
+    A visit's length is the number of distinct hit ids its latest list names (NULL ids
+    dropped; a NULL or empty list is an empty visit). Long visits are what a crawler
+    produces, and they decide how far a visit's hits spread once flattened. One
+    aggregation with a partial step over the per-visit rows.
+    """
+    listed = F.filter(F.col("watch_ids"), lambda x: x.isNotNull())
+    n = F.coalesce(F.size(F.array_distinct(listed)), F.lit(0))
+    bands = []
+    for lo, hi, name in VISIT_LENGTH_BANDS:
+        cond = F.col("_n") >= lo if hi is None else (F.col("_n") >= lo) & (F.col("_n") <= hi)
+        bands.append(F.count_if(cond).alias(name))
+    return (latest_visits.withColumn("_n", n)
+            .groupBy("date", "meta_subproc_code")
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("_n") == 0).alias("empty_visits"),
+                 F.sum("_n").alias("hits"), F.max("_n").alias("max_hits"), *bands))
+
+
 def rank_within(counts: DataFrame, part: str, measure: str, k: int) -> DataFrame:
     """Rows whose ``measure`` ranks in the top ``k`` of their ``part``, ties kept.
 
