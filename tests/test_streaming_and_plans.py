@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
-from tidewater.jobs import clickstream, history, incremental
+from tidewater.jobs import clickstream, history, incremental, quality, reconcile
 from tidewater.plans import clickstream as cs
 from tidewater.plans import incremental as inc
 from tidewater.sources.tables import read_table
@@ -61,8 +61,13 @@ def plan_text(df):
 
 
 def test_plans_use_no_python_and_no_cartesian_product(spark, sf001):
-    for df in [clickstream.hits_mart_full_load(spark, sf001), history.history_intervals(spark, sf001),
-               clickstream.top_pages_daily(spark, sf001), history.interval_anomalies(spark, sf001)]:
+    mart = cs.full_mart(read_table(spark, sf001, "raw_hits"), read_table(spark, sf001, "visits"))
+    for df in [mart, history.history_intervals(spark, sf001),
+               clickstream.top_pages_daily(spark, sf001), history.interval_anomalies(spark, sf001),
+               history.allocation_gaps(spark, sf001), clickstream.title_edit_profile(spark, sf001),
+               clickstream.busiest_client_daily(spark, sf001), clickstream.visit_length_profile(spark, sf001),
+               reconcile.sync_plan(spark, sf001), reconcile.replica_staleness(spark, sf001),
+               quality.shared_tax_ids(spark, sf001)]:
         text = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
