@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import like_any, row_hash, strip_pattern
 from tidewater.sources.sinks import delete_where, upsert
-from tidewater.sources.tables import tag_sources, values_table
+from tidewater.sources.tables import spread_small_scan, tag_sources, values_table
 
 
 def test_like_any_takes_square_brackets_literally(spark):
@@ -49,3 +49,13 @@ def test_values_table_and_row_hash_skip_null_parts(spark):
     got = [r["h"] for r in df.select(row_hash("a", "b", "c").alias("h")).collect()]
     assert got == [hashlib.sha256(b"k|2024-12-31").hexdigest(),
                    hashlib.sha256(b"k|v|2024-12-31").hexdigest()]
+
+
+def test_only_a_narrow_scan_is_spread(spark):
+    wide = spark.range(0, 1000, numPartitions=8)
+    assert spread_small_scan(wide, min_tasks=8) is wide
+    assert spread_small_scan(wide, min_tasks=16) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_small_scan(narrow, min_tasks=8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert sorted(r["id"] for r in spread.collect()) == list(range(1000))
