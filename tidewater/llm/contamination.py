@@ -62,9 +62,9 @@ def _covered(hits: Column) -> Column:
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: id, ``n_words``, ``n_hit``, ``items`` and ``hits``.
+    """One row per document: id, ``text_key``, ``n_words``, ``n_hit``, ``items`` and ``hits``.
 
-    ``hits`` lists each benchmark window that occurs (its first word's place and its
+    ``text_key`` is a hash of the text, to tell rows without an id apart. ``hits`` lists each benchmark window that occurs (its first word's place and its
     length), ``n_hit`` counts the words under them, and ``items`` has the ids of the items
     they come from, sorted as text. A null or wordless text, of a document or an item, has
     no hits; an item without an id counts as hit but isn't listed. Documents keep their
@@ -94,7 +94,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str =
              .join(windows.select("window", "item"), "window").groupBy("key").agg(
                  F.array_sort(F.collect_set("item")).alias("items")))
     return found.join(items, "key", "left").select(
-        F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"),
+        F.col("id").alias(id_col), F.col("key").alias("text_key"), F.col("n_words").cast("long").alias("n_words"),
         _covered(F.col("hits")).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))).alias("hits"))
