@@ -25,9 +25,9 @@ from tidewater.llm.flat import SpanHash, mixed, spread
 from tidewater.sources.tables import read_table
 
 #: Words that a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Bytes of text in one output batch.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 
 #: Kinds of characters that words are cut by.
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -63,7 +63,7 @@ def byte_alphabet() -> list[str]:
 
 
 class WordBpe:
-    """Encoder of one vocabulary, built once per task from the file's content."""
+    """Encoder of one vocabulary, built from the file's content."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
@@ -252,10 +252,9 @@ def encode_texts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
     ids. Rows with equal or null document ids are encoded one by one; other columns are
     left out.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    bpe = WordBpe(vocabulary)  # built once; tasks get its arrays, a few megabytes
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(shared.value)
         for batch in batches:
             for a, b in _runs_of(batch.column(1), BATCH_BYTES):
                 ids, counts = bpe.encode(batch.column(1).slice(a, b - a).to_pylist())
@@ -274,10 +273,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> D
     The vocabulary marks the end of each word inside its tokens, so joining them this way
     loses nothing. No ids give an empty text.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    tokens = pa.array(WordBpe(vocabulary).tokens)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(WordBpe(shared.value).tokens)
         for batch in batches:
             ids = batch.column(1)
             lists = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))

@@ -94,8 +94,8 @@ class FlatTexts:
         return start, end, np.searchsorted(self.offsets, start, side="right") - 1
 
 
-def flat_texts(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, FlatTexts]]:
-    """Cut a text column into runs of about ``max_bytes`` and yield (first row, texts).
+def flat_texts(column: pa.Array, max_bytes: int = 1 << 19, max_rows: int = 1_000) -> Iterator[tuple[int, FlatTexts]]:
+    """Cut a text column into runs of about ``max_bytes`` at most and yield (first row, texts).
 
     A null text counts as empty. A text longer than ``max_bytes`` is a run of its own.
     """
@@ -111,7 +111,7 @@ def flat_texts(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int
     at = 0
     while at < rows:
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
-        stop = min(stop, rows)
+        stop = min(stop, rows, at + max_rows)
         yield at, FlatTexts(data[offsets[at]:offsets[stop]], offsets[at:stop + 1] - offsets[at])
         at = stop
 

@@ -173,7 +173,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None, text_co
     @F.arrow_udf("lang string, sure double")
     def identify(texts: pa.Array) -> pa.Array:
         names = pa.array(model.languages)
-        parts = [model.predict(flat) for _, flat in flat_texts(texts, 1 << 20)]
+        parts = [model.predict(flat) for _, flat in flat_texts(texts)]
         best = np.concatenate([np.zeros(0, np.int64), *(b for b, _ in parts)])
         sure = np.concatenate([np.zeros(0), *(s for _, s in parts)])
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(sure, pa.float64())], ["lang", "sure"])

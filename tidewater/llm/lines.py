@@ -63,7 +63,7 @@ def _fingerprints(documents: DataFrame, stretch: int, run: int) -> DataFrame:
     """Per text: the hashes of its lines, and place and hash of its fingerprints."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in flat_texts(batch.column(2), 1 << 20):
+            for at, texts in flat_texts(batch.column(2)):
                 line, text, chosen, runs = winnowed_lines(texts, stretch, run)
                 count = np.bincount(text, minlength=len(texts))
                 marks = np.bincount(text[chosen], minlength=len(texts))

@@ -87,7 +87,7 @@ def _buckets(documents: DataFrame, splits: int, similarity: float, runs: int) ->
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in flat_texts(batch.column(1), 1 << 20):
+            for at, texts in flat_texts(batch.column(1)):
                 shingles, counts = shingle_sets(texts)
                 some = np.flatnonzero(counts)
                 paths, owner = np.repeat(starts, len(some)), np.tile(some, runs)
@@ -103,7 +103,7 @@ def _split_large(members: DataFrame, documents: DataFrame, splits: int, similari
     """Split buckets that are too large for one comparison, some more times."""
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in flat_texts(batch.column(1), 1 << 20):
+            for at, texts in flat_texts(batch.column(1)):
                 shingles, counts = shingle_sets(texts)
                 lists = batch.column(2).slice(at, len(texts)).to_pylist()
                 owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
@@ -128,7 +128,7 @@ def _set_comparer(similarity: float):
     def comparer(table: pa.Table):
         items, first, back = np.unique(table["item"].to_numpy(), return_index=True, return_inverse=True)
         sets: list[np.ndarray] = []
-        for _, texts in flat_texts(table["text"].take(pa.array(first)), 1 << 20):
+        for _, texts in flat_texts(table["text"].take(pa.array(first))):
             shingles, counts = shingle_sets(texts)
             sets.extend(np.split(shingles, np.cumsum(counts)[:-1]))
         size = np.array([len(s) for s in sets], np.float64)
@@ -148,7 +148,7 @@ def _set_comparer(similarity: float):
             both = np.zeros((len(a), len(b)), np.float32)
             if len(column):
                 column = np.cumsum(np.diff(column, prepend=column[0]) > 0)
-                wide = max(256, 20_000_000 // len(rows))
+                wide = max(256, 5_000_000 // len(rows))
                 for at in range(0, int(column[-1]) + 1, wide):
                     lo, hi = np.searchsorted(column, [at, at + wide])
                     held = np.zeros((len(rows), int(column[hi - 1]) - at + 1), np.float32)

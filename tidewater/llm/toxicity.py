@@ -137,7 +137,7 @@ def label_tokens(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> n
 
 def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 30) -> ToxicField:
     """Fit tokens by likelihood (Adam steps over the sample), then the document score."""
-    parts = [token_features(flat) + (at,) for at, flat in flat_texts(pa.array(texts, pa.string()), 1 << 30)]
+    parts = [token_features(flat) + (at,) for at, flat in flat_texts(pa.array(texts, pa.string()), 1 << 30, len(texts))]
     features, _, _, text, _ = parts[0]
     tag = label_tokens(features, text, toxic)
     field = ToxicField(np.zeros((_VIEWS, 1 << _BITS), np.float32), -2.0, np.zeros((2, 2)))
@@ -204,7 +204,7 @@ def toxic_spans(documents: DataFrame, field: ToxicField | None, id_col: str = "d
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
-            for at, texts in flat_texts(batch.column(1), 1 << 20):
+            for at, texts in flat_texts(batch.column(1)):
                 features, start, end, text = token_features(texts)
                 if field is None:
                     chance, score = np.zeros(len(text)), np.zeros(len(texts))
