@@ -5,6 +5,7 @@ import hashlib
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
@@ -207,3 +208,34 @@ def test_visit_lengths_count_distinct_listed_ids(spark):
            rep.visit_length_profile(cs.visit_latest_version(visits)).collect()}
     assert got == {"visits": (4, 2, 122, 120, 0, 1, 0, 0, 1),
                    "visits_alt": (1, 0, 1, 1, 1, 0, 0, 0, 0)}
+
+
+GOOD_PAYLOAD = ('{"ym:pv:watchID": 12, "ym:pv:clientID": 3, "ym:pv:date": "2024-01-02", '
+                '"ym:pv:dateTime": "2024-01-02 10:00:59"}')
+
+
+@pytest.mark.parametrize("payload, reason", [
+    (GOOD_PAYLOAD, None),
+    (GOOD_PAYLOAD + " tail", "bad_json"),
+    (GOOD_PAYLOAD + ", " + GOOD_PAYLOAD, "bad_json"),
+    (GOOD_PAYLOAD + GOOD_PAYLOAD, "bad_json"),
+    (GOOD_PAYLOAD.replace('"', "'"), "bad_json"),
+    (GOOD_PAYLOAD.replace("12,", "NaN,"), "bad_json"),
+    (GOOD_PAYLOAD[:-1], "bad_json"),
+    ("[]", "bad_json"),
+    (None, "bad_json"),
+    (GOOD_PAYLOAD.replace("12,", '"12\\n",'), "bad_value"),
+    (GOOD_PAYLOAD.replace("10:00:59", "10:00:60"), "bad_value"),
+    (GOOD_PAYLOAD.replace("10:00:59", "10:00:59\\n"), "bad_value"),
+])
+def test_only_one_strict_json_object_is_a_payload(spark, payload, reason):
+    """The damaged payloads are made up for this test."""
+    raw = spark.createDataFrame([(payload,)], "data string")
+    assert [r.reason for r in cs.check_payloads(raw).collect()] == [reason]
+
+
+def test_a_price_counts_only_with_its_amount(spark):
+    rows = [("12.50",), ("12.50\n",), ("1" * 22,), ("x",)]
+    latest = spark.createDataFrame(rows, "order_price string").selectExpr("DATE'2024-01-02' AS date", "'eur' AS currency", "order_price")
+    (row,) = rep.revenue_by_currency(latest).collect()
+    assert (row.orders, str(row.revenue), row.skipped) == (1, "12.50", 3)

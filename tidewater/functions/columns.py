@@ -118,7 +118,7 @@ def timestamp_ntz_text(c: ColumnOrName) -> Column:
     (and no daylight-saving gap) takes part.
     """
     c = _col(c)
-    ok = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    ok = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z")
     # The layout is fixed once the pattern matches, so the parts sit at known offsets.
     parts = [F.substring(c, pos, n).try_cast("int")
              for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
@@ -128,4 +128,4 @@ def timestamp_ntz_text(c: ColumnOrName) -> Column:
 def date_text(c: ColumnOrName) -> Column:
     """Parse ``YYYY-MM-DD`` into a date; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))

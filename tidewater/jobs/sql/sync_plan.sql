@@ -7,10 +7,11 @@ WITH k AS (SELECT * FROM {{quarantine_rows}} q WHERE kept),
            LEFT JOIN c m ON m.server = 'srv-m01' AND m.db = k.db AND m.schema_name = k.schema_name AND m.obj = k.obj
            LEFT JOIN c r ON r.server = k.target AND r.db = k.db AND r.schema_name = k.schema_name AND r.obj = k.obj)
 SELECT task_id, db, schema_name, obj, target,
-       CASE WHEN NOT on_m AND on_r THEN 'DROP'
-            WHEN on_m AND on_r AND m_type <> r_type THEN 'ERROR'
-            WHEN on_m AND on_r AND m_type = r_type AND m_date > r_date THEN 'UPDATE'
-            WHEN on_m AND NOT on_r THEN 'CREATE' END AS action,
+       -- Presence decides first; only an object on both sides is compared by type, then date.
+       CASE on_m::INT + 2 * on_r::INT
+            WHEN 1 THEN 'CREATE'
+            WHEN 2 THEN 'DROP'
+            WHEN 3 THEN if(m_type <> r_type, 'ERROR', if(m_date > r_date, 'UPDATE', NULL)) END AS action,
        coalesce(m_type, r_type) AS obj_type,
        CASE WHEN coalesce(m_type, r_type) IN ('P', 'PC', 'RF') THEN 'PROCEDURE'
             WHEN coalesce(m_type, r_type) = 'V' THEN 'VIEW'

@@ -68,7 +68,6 @@ MART_COLUMNS = [
 HIT_KEY = ["watch_id", "client_id"]
 WATCH_ID_TYPE = T.DecimalType(19, 0)
 
-_CORRUPT = "_corrupt_payload"
 
 RAW_HITS_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
@@ -85,15 +84,14 @@ VISITS_SCHEMA = T.StructType([
 
 
 def payload_schema() -> T.StructType:
-    """All 22 keys as strings plus a corrupt-record slot; key matching is case-sensitive."""
-    fields = [T.StructField(KEY_PREFIX + k, T.StringType()) for k, _ in PAYLOAD_KEYS]
-    fields.append(T.StructField(_CORRUPT, T.StringType()))
-    return T.StructType(fields)
+    """All 22 keys as strings; key matching is case-sensitive."""
+    return T.StructType([T.StructField(KEY_PREFIX + k, T.StringType()) for k, _ in PAYLOAD_KEYS])
 
 
 def _parsed(data: Column) -> Column:
-    return F.from_json(data, payload_schema(),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The payload as the only element of an array, so that text after the object shows."""
+    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(payload_schema()),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _field(p: Column, key: str) -> Column:
@@ -110,12 +108,12 @@ def check_payloads(raw: DataFrame) -> DataFrame:
     """
     p = F.col("_p")
     watch = _field(p, "watchID")
-    bad_json = p.isNull() | p.getField(_CORRUPT).isNotNull()
+    bad_json = p.isNull()
     missing = None
     for k in REQUIRED_KEYS:
         term = _field(p, k).isNull()
         missing = term if missing is None else (missing | term)
-    bad_value = (~watch.rlike(r"^-?[0-9]{1,19}$")
+    bad_value = (~watch.rlike(r"^-?[0-9]{1,19}\z")
                  | date_text(_field(p, "date")).isNull()
                  | timestamp_ntz_text(_field(p, "dateTime")).isNull())
     reason = (F.when(bad_json, F.lit("bad_json"))
@@ -124,8 +122,9 @@ def check_payloads(raw: DataFrame) -> DataFrame:
     # The parse sits in a one-element generator so that the optimizer cannot copy the
     # parser into every filter and projection that reads a field: each payload is
     # parsed exactly once.
-    parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data")))).alias("_p"))
-    return parsed.withColumn("reason", reason)
+    parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data")))).alias("_all"))
+    one = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
+    return parsed.withColumn("_p", one).drop("_all").withColumn("reason", reason)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def _param_columns(names: Column, values: Column) -> list[Column]:
     string; then every parameter is NULL. Otherwise a parameter takes the value at
     the first position of its name (exact match), double quotes removed.
     """
-    void = values.isNull() | (F.size(values) == 0) | (F.get(values, 0) == F.lit(""))
+    void = values.isNull() | (F.size(values) == 0) | F.get(values, 0).eqNullSafe(F.lit(""))
     out = []
     for name, col in EVENT_PARAMS:
         pos = F.array_position(names, F.lit(name))

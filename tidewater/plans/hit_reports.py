@@ -145,15 +145,15 @@ def top_pages_daily(latest: DataFrame, k: int = 10) -> DataFrame:
     return rank_within(views, "date", "pageviews", k).select("date", "url", "pageviews", "rank")
 
 
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def revenue_by_currency(latest: DataFrame) -> DataFrame:
     """Order prices sent as hit parameters, summed exactly per day and currency."""
     priced = latest.where(F.col("order_price").isNotNull())
     cur = F.upper(F.trim(F.col("currency")))
-    valid = F.col("order_price").rlike(PRICE_PATTERN)
-    price = F.when(valid, F.col("order_price").try_cast(T.DecimalType(20, 2)))
+    price = F.when(F.col("order_price").rlike(PRICE_PATTERN), F.col("order_price").try_cast(T.DecimalType(20, 2)))
+    valid = price.isNotNull()  # a price too large to sum is skipped, not counted without its amount
     return (priced.withColumn("currency", F.when(F.coalesce(cur, F.lit("")) == "", F.lit("UNKNOWN"))
                               .otherwise(cur))
             .groupBy("date", "currency")

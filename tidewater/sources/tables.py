@@ -21,26 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread the rows of a scan that yields fewer tasks than the cluster has cores.
-
-    Parquet splits no finer than a row group, so a file written as one large row group
-    reads as one task, and a CPU-heavy step after it (JSON decoding) would run on one
-    core. When the scan would keep fewer than half of ``min_tasks`` (default: the
-    cores) busy, it is redistributed round-robin before that step; moving bytes is
-    several times cheaper than decoding them, so the shuffle pays for itself there.
-    A large input already reads as many tasks and is returned untouched, so no
-    shuffle is added at scale; filters applied later still reach the scan.
-    """
-    try:
-        want = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # A session without RDD access (Spark Connect) plans the scan itself.
-        return df
-    return df if 2 * tasks >= want else df.repartition(want)
-
-
 def tag_sources(frames: Mapping[tuple[str, str], DataFrame],
                 server_col: str = "server", db_col: str = "db") -> DataFrame:
     """One relation over many per-database reads, each row tagged with its origin."""
