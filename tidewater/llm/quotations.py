@@ -60,16 +60,16 @@ def reply_ordered(messages: DataFrame, conversation: str = "conv_id", order: str
         F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to"))
     # Follow the links two, four, eight ... steps at once until all have reached a start.
     chain = staged(sources.where("reply_to is not null").select(
-        "conv", "at", F.col("reply_to").alias("up"), F.lit(1).alias("steps")), "replies")
+        "conv", "at", F.col("reply_to").alias("up"), F.lit(1).alias("steps"), F.lit(True).alias("moved")), "replies")
     while True:
         next_up = chain.select("conv", F.col("at").alias("up"), F.col("up").alias("further"), F.col("steps").alias("more"))
-        moved = staged(chain.join(next_up, ["conv", "up"], "left").select(
+        # Only messages that have not reached their start look further.
+        chain = staged(chain.where("moved").join(next_up, ["conv", "up"], "left").select(
             "conv", "at", F.coalesce("further", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.col("further").isNotNull().alias("moved")), "replies")
-        chain = moved.drop("moved")
-        if moved.where("moved").isEmpty():
+            F.col("further").isNotNull().alias("moved")).union(chain.where("not moved")), "replies")
+        if chain.where("moved").isEmpty():
             break
-    return (parsed.select("conv", "at", "body").join(sources, ["conv", "at"], "left").join(chain, ["conv", "at"], "left")
+    return (parsed.select("conv", "at", "body").join(sources, ["conv", "at"], "left").join(chain.drop("moved"), ["conv", "at"], "left")
             .select(F.col("conv").alias(conversation), F.col("at").alias(order), "body",
                     F.coalesce(F.transform("quotes", lambda q: F.struct(q["level"].alias("level"), q["source"].alias("source"))),
                                F.array().cast(f"array<struct<level:int,source:{parsed.schema['at'].dataType.simpleString()}>>")).alias("quotes"),
