@@ -39,6 +39,11 @@ def _table(base: int, size: int) -> np.ndarray:
     return have[:size]
 
 
+def forget_tables() -> None:
+    """Drop the kept powers, which would else travel with functions sent to the executors."""
+    _powers.clear()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values evenly (a bijection)."""
     x = values.astype(U64, copy=True)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.flat import BYTE_VALUES, LOWER, FlatTexts, SpanHash, flat_texts, list_column, mixed
+from tidewater.llm.flat import BYTE_VALUES, LOWER, FlatTexts, SpanHash, flat_texts, forget_tables, list_column, mixed
 from tidewater.llm.heldout import held_out, learnable
 from tidewater.sources.tables import read_table
 
@@ -189,7 +189,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     sample = documents.where(F.length(text_col) <= SAMPLE_CHARACTERS).join(F.broadcast(drawn), id_col).select(
         text_col, label_col).toArrow()
     toxic = sample[label_col].to_numpy().astype(np.int64)
-    return fit_field(sample[text_col].to_pylist(), toxic) if 0 < toxic.sum() < len(toxic) else None
+    field = fit_field(sample[text_col].to_pylist(), toxic) if 0 < toxic.sum() < len(toxic) else None
+    forget_tables()
+    return field
 
 
 def toxic_spans(documents: DataFrame, field: ToxicField | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
