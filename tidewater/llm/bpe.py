@@ -26,8 +26,9 @@ from tidewater.sources.tables import read_table
 
 #: Words that a task remembers before it starts afresh; bounds memory, not results.
 REMEMBERED_WORDS = 200_000
-#: Bytes of text in one output batch.
+#: Bytes of text, or tokens, that are worked on at once.
 BATCH_BYTES = 1 << 19
+BATCH_TOKENS = 1 << 17
 
 #: Kinds of characters that words are cut by.
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -234,11 +235,10 @@ class WordBpe:
         return self.flat[self.begin[word][group] + place], np.diff(total[bounds])
 
 
-def _runs_of(column: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    """First and last row of runs of about ``max_bytes`` each."""
-    size = np.asarray(pc.fill_null(pc.binary_length(column), 0), np.int64)
-    group = np.cumsum(size) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(column)]
+def _runs_of(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """First and last row of runs whose sizes add up to about ``most`` each."""
+    group = np.cumsum(np.asarray(pc.fill_null(sizes, 0), np.int64)) // most
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield a, b
@@ -256,7 +256,7 @@ def encode_texts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in _runs_of(batch.column(1), BATCH_BYTES):
+            for a, b in _runs_of(pc.binary_length(batch.column(1)), BATCH_BYTES):
                 ids, counts = bpe.encode(batch.column(1).slice(a, b - a).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
@@ -277,10 +277,12 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(1)
-            lists = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), ids, pc.binary_join(lists, " ")], ["id", "ids", "decoded"])
+            for a, b in _runs_of(pc.list_value_length(batch.column(1)), BATCH_TOKENS):
+                ids = batch.column(1).slice(a, b - a)
+                begin, end = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+                lists = pa.ListArray.from_arrays(pc.subtract(ids.offsets, begin), tokens.take(ids.values.slice(begin, end - begin)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), ids, pc.binary_join(lists, " ")], ["id", "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return (encoded.select(id_col, "ids")
