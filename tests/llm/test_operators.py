@@ -71,7 +71,8 @@ def test_tokens_equal_the_library(spark, documents, odd_texts):
     extra = spark.createDataFrame([(900, "It's <|endoftext|>'re Σας\x85x½"), (901, "aaaaaa''s's")], "doc_id long, text string")
     rows = documents.select("doc_id", "text").union(extra)
     text_of = {r.doc_id: r.text for r in rows.collect()}
-    for row in bpe.decode_ids(bpe.encode_texts(rows, vocabulary), vocabulary).collect():
+    in_steps = bpe.decode_ids(bpe.encode_texts(rows, vocabulary), vocabulary).collect()
+    for row in in_steps + bpe.encode_and_decode(rows, vocabulary).collect():
         ids = library.encode(text_of[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 

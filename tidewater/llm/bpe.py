@@ -244,16 +244,8 @@ def _runs_of(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
-def encode_texts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Token ids of every text: one row per document with its id and ``ids``.
-
-    ``vocabulary`` is the content of the vocabulary file. A null or empty text has no
-    ids. Rows with equal or null document ids are encoded one by one; other columns are
-    left out.
-    """
-    bpe = WordBpe(vocabulary)  # built once; tasks get its arrays, a few megabytes
-
+def _encoder(bpe: WordBpe):
+    """Turns batches of (id, text) into (id, ids)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in _runs_of(pc.binary_length(batch.column(1)), BATCH_BYTES):
@@ -261,19 +253,12 @@ def encode_texts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], ["id", "ids"])
+    return encode
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return (documents.select(F.col(id_col), F.col(text_col))
-            .mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col))
 
-
-def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
-    """Add ``decoded``: the tokens of ``ids``, special ones included, joined by a space.
-
-    The vocabulary marks the end of each word inside its tokens, so joining them this way
-    loses nothing. No ids give an empty text.
-    """
-    tokens = pa.array(WordBpe(vocabulary).tokens)
+def _decoder(bpe: WordBpe):
+    """Turns batches of (id, ids) into (id, ids, decoded)."""
+    tokens = pa.array(bpe.tokens)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,12 +268,49 @@ def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> D
                 lists = pa.ListArray.from_arrays(pc.subtract(ids.offsets, begin), tokens.take(ids.values.slice(begin, end - begin)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), ids, pc.binary_join(lists, " ")], ["id", "ids", "decoded"])
+    return decode
+
 
+def encode_texts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """Token ids of every text: one row per document with its id and ``ids``.
+
+    ``vocabulary`` is the content of the vocabulary file. A null or empty text has no
+    ids. Rows with equal or null document ids are encoded one by one; other columns are
+    left out.
+    """
+    encode = _encoder(WordBpe(vocabulary))  # built once; tasks get its arrays, a few megabytes
+    kind = documents.schema[id_col].dataType.simpleString()
+    return (documents.select(F.col(id_col), F.col(text_col))
+            .mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col))
+
+
+def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
+    """Add ``decoded``: the tokens of ``ids``, special ones included, joined by a space.
+
+    The vocabulary marks the end of each word inside its tokens, so joining them this way
+    loses nothing. No ids give an empty text.
+    """
+    decode = _decoder(WordBpe(vocabulary))
     kind = encoded.schema[id_col].dataType.simpleString()
     return (encoded.select(id_col, "ids")
             .mapInArrow(decode, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``ids`` and ``decoded`` of every text, as the two functions above give them.
+
+    Both run in one pass, so each task needs one Python process instead of two.
+    """
+    bpe = WordBpe(vocabulary)
+    encode, decode = _encoder(bpe), _decoder(bpe)
+    kind = documents.schema[id_col].dataType.simpleString()
+    return (documents.select(F.col(id_col), F.col(text_col))
+            .mapInArrow(lambda batches: decode(encode(batches)), f"id {kind}, ids array<int>, decoded string")
+            .withColumnRenamed("id", id_col))
+
+
 def read_vocabulary(folder: str, name: str = "word_bpe_49k.json") -> str:
     """Content of a vocabulary file in a folder that the driver can read."""
     with open(f"{folder.rstrip('/')}/{name}", encoding="utf-8") as f:
@@ -299,8 +321,7 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """Length and checksums of every document's tokens and of the text they decode to."""
     import os
     vocabulary = read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    ids = encode_texts(read_table(spark, sf_dir, "documents"), vocabulary)
-    return decode_ids(ids, vocabulary).select(
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
