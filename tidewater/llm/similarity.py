@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 MISSED = 0.001
 #: Splits before the first comparison, and the most that a large bucket goes through.
 FIRST_SPLITS, MOST_SPLITS = 2, 4
+#: Shingles that are hashed at once; bounds a task's memory, not the results.
+SHINGLES_AT_ONCE = 1 << 18
 
 
 def runs_needed(missed: float = MISSED, splits: int = FIRST_SPLITS) -> int:
@@ -69,7 +71,7 @@ def split_paths(paths: np.ndarray, owner: np.ndarray, shingles: np.ndarray, coun
     """Follow each path of each text (``owner``) to the buckets of its sampled shingles."""
     first = np.cumsum(counts) - counts
     new_paths, new_owner = [], []
-    step = max(1, int(2_000_000 / max(1, counts.mean()))) if len(counts) else 1
+    step = max(1, int(SHINGLES_AT_ONCE / max(1, counts.mean()))) if len(counts) else 1
     for at in range(0, len(paths), step):
         path, text = paths[at:at + step], owner[at:at + step]
         row, place = spread(counts[text])
