@@ -33,9 +33,11 @@ def _met_before(bucket: int, lists: list[np.ndarray], a: np.ndarray, b: np.ndarr
     flat = np.concatenate(earlier)
     if not len(flat):
         return np.zeros((len(a), len(b)), bool)
-    names, column = np.unique(flat, return_inverse=True)
-    held = np.zeros((len(lists), len(names)), np.float32)
-    held[np.repeat(np.arange(len(lists)), [len(x) for x in earlier]), column] = 1
+    _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
+    shared = times > 1  # a bucket of one row alone joins no pair
+    row = np.repeat(np.arange(len(lists)), [len(x) for x in earlier])[shared[column]]
+    held = np.zeros((len(lists), np.count_nonzero(shared)), np.float32)
+    held[row, (np.cumsum(shared) - 1)[column[shared[column]]]] = 1
     return held[a] @ held[b].T > 0
 
 

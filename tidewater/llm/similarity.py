@@ -150,7 +150,7 @@ def _set_comparer(similarity: float):
             both = np.zeros((len(a), len(b)), np.float32)
             if len(column):
                 column = np.cumsum(np.diff(column, prepend=column[0]) > 0)
-                wide = max(256, 5_000_000 // len(rows))
+                wide = max(256, 1_000_000 // len(rows))
                 for at in range(0, int(column[-1]) + 1, wide):
                     lo, hi = np.searchsorted(column, [at, at + wide])
                     held = np.zeros((len(rows), int(column[hi - 1]) - at + 1), np.float32)
