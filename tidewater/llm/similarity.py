@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.buckets import BLOCK_ITEMS, links_within_buckets
 from tidewater.llm.flat import LOWER, FlatTexts, SpanHash, BYTE_VALUES, flat_texts, mixed, spread
-from tidewater.llm.staging import staged
+from tidewater.llm.staging import small_batches, staged
 from tidewater.sources.tables import read_table
 
 WORDS = 5
@@ -197,4 +197,5 @@ def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col:
 
 def text_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class and number of near duplicates of every document."""
+    small_batches(spark)
     return near_duplicate_texts(read_table(spark, sf_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_output_root
@@ -33,3 +33,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 def row_key(id_col: str, text_col: str) -> Column:
     """A 64-bit key of a document row; rows that agree in id and text share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+#: Texts that Spark hands to Python at once; whole texts are long, and its default of 10,000 fills memory.
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size, which counts when a stage's lazy result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
