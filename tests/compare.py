@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_hits", "visits", "entities", "change_groups", "change_items", "field_names",
+TABLES = ["raw_hits", "visits", "shop_hits", "shop_visits", "entities", "change_groups", "change_items", "field_names",
           "value_keys", "subscriptions", "target_groups", "object_inventory", "server_status",
           "taxpayers", "events", "conversations", "orders", "part"]
 

@@ -14,6 +14,7 @@ from tidewater.sources.tables import read_table
 
 SPEC = h.TrackedField()
 ALLOCATION_DATE = dt.date(2024, 3, 15)
+FIELDS_AS_OF = dt.datetime(2024, 2, 1)
 INTERVAL_KEY = ["entity_id", "value_id", "date_from"]
 INTERVAL_PAYLOAD = ["entity_key", "value_key", "date_to"]
 
@@ -87,6 +88,15 @@ def busiest_entities(spark: SparkSession, root: str) -> DataFrame:
     return h.busiest_entities(_t(spark, root, "change_groups"), _t(spark, root, "entities"))
 
 
+def entity_fields_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return h.entity_fields_as_of(_t(spark, root, "change_groups"), _t(spark, root, "change_items"), FIELDS_AS_OF)
+
+
+def work_item_edits_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return h.work_item_edits_monthly(_t(spark, root, "entities"), _t(spark, root, "change_groups"),
+                                     history_intervals(spark, root), SPEC)
+
+
 def hashed(intervals: DataFrame) -> DataFrame:
     """Intervals with the change-detection hash of their payload."""
     return intervals.withColumn("row_hash", row_hash(*INTERVAL_PAYLOAD))

@@ -71,6 +71,12 @@ def distinct_inventory_objects(spark: SparkSession, root: str) -> DataFrame:
     return rc.distinct_inventory_objects(_t(spark, root, "object_inventory"))
 
 
+def unmanaged_replica_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Leftovers on replicas to adopt or drop."""
+    return rc.unmanaged_replica_objects(_t(spark, root, "subscriptions"), _t(spark, root, "target_groups"),
+                                        _t(spark, root, "object_inventory"))
+
+
 def subscription_config_check(spark: SparkSession, root: str) -> DataFrame:
     return rc.subscription_config_check(_t(spark, root, "subscriptions"), _t(spark, root, "target_groups"))
 

@@ -268,3 +268,42 @@ def busiest_entities(groups: DataFrame, entities: DataFrame, k: int = 20) -> Dat
     top = top_with_ties(edits, "edits", k)
     return (top.join(entities.select("entity_id", "project_id"), "entity_id", "left")
             .select("entity_id", "project_id", "edits", "rank"))
+
+
+def entity_fields_as_of(groups: DataFrame, items: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The value that each field of each entity had at ``as_of``, from the change log alone.
+
+    It is the new side of the last change before that time. A field that only changed
+    later had the old side of its first change.
+    """
+    at = ("changed_at", "item_id")
+    rows = (items.join(groups.select("change_id", "entity_id", "changed_at"), "change_id")
+            .withColumn("field", _fold(F.col("field_name")))
+            .withColumn("_old", F.coalesce("old_value", "old_description"))
+            .withColumn("_new", F.coalesce("new_value", "new_description")))
+    last = F.max(F.when(F.col("changed_at") < F.lit(as_of), F.struct(*at, F.col("_new").alias("value"))))
+    first = F.min(F.struct(*at, F.col("_old").alias("value")))
+    return (rows.groupBy("entity_id", "field_type", "field").agg(last.alias("_last"), first.alias("_first"))
+            .withColumn("_used", F.coalesce("_last", "_first"))
+            .select("entity_id", "field_type", "field", "_used.value", "_used.changed_at",
+                    F.col("_last").isNotNull().alias("changed_before")))
+
+
+def work_item_edits_monthly(entities: DataFrame, groups: DataFrame, intervals: DataFrame,
+                            spec: TrackedField = TrackedField()) -> DataFrame:
+    """Edits per month, charged to the work item that the edited entity had on that day.
+
+    Edits are counted per entity and day before they meet the intervals. Where intervals
+    overlap, the one that starts last is charged; edits without one are kept as NULL.
+    """
+    chosen = entities.where(F.col("project_id").isin(list(spec.projects))).select("entity_id")
+    days = (groups.join(chosen, "entity_id", "left_semi")
+            .groupBy("entity_id", F.to_date("changed_at").alias("day")).agg(F.count(F.lit(1)).alias("edits")))
+    spans = intervals.select(F.col("entity_id").alias("_entity"), "date_from", "date_to", "value_id", "value_key")
+    holds = ((F.col("entity_id") == F.col("_entity"))
+             & (F.col("date_from") <= F.col("day")) & (F.col("day") < F.col("date_to")))
+    span = F.when(F.col("_entity").isNotNull(), F.struct("date_from", "value_id", "value_key"))
+    return (days.join(spans, holds, "left").groupBy("entity_id", "day", "edits").agg(F.max(span).alias("_span"))
+            .groupBy(F.trunc("day", "month").alias("month"), F.col("_span.value_id").alias("value_id"),
+                     F.col("_span.value_key").alias("value_key"))
+            .agg(F.sum("edits").alias("edits"), F.count_distinct("entity_id").alias("entities")))

@@ -8,7 +8,7 @@ Top-k reports rank inside a partition key and let Spark insert a partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,14 +148,24 @@ def top_pages_daily(latest: DataFrame, k: int = 10) -> DataFrame:
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
+def order_price() -> Column:
+    """The order price where it is a plain amount that fits, else NULL."""
+    price = F.col("order_price")
+    return F.when(price.rlike(PRICE_PATTERN), price.try_cast(T.DecimalType(20, 2)))
+
+
+def order_currency() -> Column:
+    """The currency in upper case; a missing one is ``UNKNOWN``."""
+    cur = F.upper(F.trim(F.col("currency")))
+    return F.when(F.coalesce(cur, F.lit("")) == "", F.lit("UNKNOWN")).otherwise(cur)
+
+
 def revenue_by_currency(latest: DataFrame) -> DataFrame:
     """Order prices sent as hit parameters, summed exactly per day and currency."""
     priced = latest.where(F.col("order_price").isNotNull())
-    cur = F.upper(F.trim(F.col("currency")))
-    price = F.when(F.col("order_price").rlike(PRICE_PATTERN), F.col("order_price").try_cast(T.DecimalType(20, 2)))
+    price = order_price()
     valid = price.isNotNull()  # a price too large to sum is skipped, not counted without its amount
-    return (priced.withColumn("currency", F.when(F.coalesce(cur, F.lit("")) == "", F.lit("UNKNOWN"))
-                              .otherwise(cur))
+    return (priced.withColumn("currency", order_currency())
             .groupBy("date", "currency")
             .agg(F.count_if(valid).alias("orders"),
                  F.sum(price).cast(T.DecimalType(20, 2)).alias("revenue"),

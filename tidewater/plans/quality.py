@@ -8,7 +8,7 @@ no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +85,18 @@ def count_id_table(ids: DataFrame) -> DataFrame:
     The argument is checked against the declared schema first; a mismatch raises.
     """
     return check_schema(ids, ID_TABLE).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def daily_volume(loads: DataFrame, days_before: int = 7) -> DataFrame:
+    """Rows per ``source`` and day of its load time ``at``, and whether a day fell short.
+
+    Days without rows count too. A day is low with less than half the mean of the
+    ``days_before`` days before it; the first days have nothing to compare with.
+    """
+    counts = loads.groupBy("source", F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    days = counts.groupBy("source").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    before = Window.partitionBy("source").orderBy("day").rowsBetween(-days_before, -1)
+    return (days.join(counts, ["source", "day"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+            .withColumn("previous_rows", F.when(F.count(F.lit(1)).over(before) == days_before, F.sum("rows").over(before)))
+            .withColumn("low", F.coalesce(2 * days_before * F.col("rows") < F.col("previous_rows"), F.lit(False)))
+            .select("source", "day", "rows", "previous_rows", "low"))
