@@ -12,6 +12,7 @@ from tests.compare import rows_of_spark
 from tidewater.plans import clickstream as cs
 from tidewater.plans import hit_reports as rep
 from tidewater.plans import incremental as inc
+from tidewater.sources.sinks import upsert
 
 D = dt.date(2024, 1, 9)
 T = dt.datetime(2024, 1, 9, 12, 0)
@@ -173,26 +174,16 @@ def test_busiest_client_ties_go_to_the_smallest_id(spark):
 
 def test_folding_runs_equals_upserting_them_in_order(spark):
     rows = [(payload(str(i), title=f"t{i}"), T) for i in range(1, 6)]
-    no_visits = spark.createDataFrame([], cs.VISITS_SCHEMA)
-    base = cs.full_mart(raw(spark, rows), no_visits)
-    wid = F.col("watch_id").cast("int")
-    runs = [
-        base.withColumn("visit_id", F.when(wid <= 3, F.lit(10).cast("bigint"))),
-        base.where(wid >= 2).withColumn("title", F.lit("edited"))
-            .withColumn("visit_id", F.lit(None).cast("bigint")),
-        base.where(wid >= 3).withColumn("visit_id", F.when(wid == 4, F.lit(30).cast("bigint"))),
-    ]
-    mart = runs[0]
-    for batch in runs[1:]:
-        mart = inc.upsert_keep_visit(mart, batch)
-    tagged = runs[0].withColumn("_run", F.lit(0))
-    for i, r in enumerate(runs[1:], start=1):
-        tagged = tagged.unionByName(r.withColumn("_run", F.lit(i)))
-    _, want = rows_of_spark(mart.select(*cs.MART_COLUMNS))
-    _, got = rows_of_spark(inc.fold_runs(tagged))
+    base = cs.decode_hits(raw(spark, rows))
+    runs = [base, base.where("watch_id >= 2").withColumn("title", F.lit("edited")),
+            base.where("watch_id >= 4").withColumn("title", F.lit(None).cast("string"))]
+    hits, tagged = runs[0], runs[0].withColumn("_run", F.lit(0))
+    for i, batch in enumerate(runs[1:], start=1):
+        hits = upsert(hits, batch, cs.HIT_KEY)
+        tagged = tagged.unionByName(batch.withColumn("_run", F.lit(i)))
+    _, want = rows_of_spark(hits.select(*cs.DECODED_COLUMNS))
+    _, got = rows_of_spark(inc.fold_runs(tagged).select(*cs.DECODED_COLUMNS))
     assert got == want
-    visits = {int(r["watch_id"]): r["visit_id"] for r in inc.fold_runs(tagged).collect()}
-    assert visits == {1: 10, 2: 10, 3: 10, 4: 30, 5: None}
 
 
 def test_visit_lengths_count_distinct_listed_ids(spark):

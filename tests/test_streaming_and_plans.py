@@ -95,14 +95,11 @@ def test_incremental_run_writes_and_reads_back(spark, sf001):
     assert mart.count() == mart.select(*cs.HIT_KEY).distinct().count()
 
 
-def test_replay_holds_every_hit_once_with_its_latest_version(spark, odd_root):
+def test_replay_leaves_the_mart_of_a_full_load(spark, odd_root):
     out = tempfile.mkdtemp(prefix="tidewater-replay-all-")
     mart = incremental.hits_mart_replay(spark, odd_root, mart_path=f"{out}/mart")
     full = clickstream.hits_mart_full_load(spark, odd_root)
     assert mart.count() == mart.select(*cs.HIT_KEY).distinct().count()
-    # Every hit of the log is there, with the columns of its latest version; only the
-    # visit may differ, since each day sees the visits loaded by then.
-    cols = [c for c in cs.MART_COLUMNS if c not in ("visit_id", "meta_subproc_code")]
-    _, got = rows_of_spark(mart.select(*cols))
-    _, want = rows_of_spark(full.select(*cols))
+    _, got = rows_of_spark(mart.select(*cs.MART_COLUMNS))
+    _, want = rows_of_spark(full.select(*cs.MART_COLUMNS))
     assert got == want

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tidewater.plans import clickstream as cs
 from tidewater.plans import incremental as inc
 from tidewater.session import new_output_root
-from tidewater.sources.sinks import read_versioned, write_new_version, write_replace
+from tidewater.jobs.upkeep import repair_visits
+from tidewater.sources.day_table import read_days, upsert_days
+from tidewater.sources.sinks import write_new_version, write_replace
 from tidewater.sources.tables import read_table
 
 CHANGED_SINCE = dt.datetime(2024, 3, 1)
@@ -63,7 +65,7 @@ def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime
 def batch_rows(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
                options: inc.BatchOptions = OPTIONS,
                decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
-    """Mart rows of one incremental run over rows loaded before ``until``, changed from ``since``."""
+    """Decoded hits of one incremental run over rows loaded before ``until``, changed from ``since``."""
     if until is not None:
         before = F.col("meta_timestamp") < F.lit(until)
         raw, visits = raw.where(before), visits.where(before)
@@ -71,18 +73,19 @@ def batch_rows(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.
     return inc.incremental_batch(raw, visits, _changed(since), _changed(since), options, decoded)
 
 
-def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
-              mart_path: str, options: inc.BatchOptions = OPTIONS,
-              decoded: DataFrame | None = None) -> dict:
-    """One incremental run over rows loaded before ``until``, changed from ``since``.
+def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, mart_path: str,
+              options: inc.BatchOptions = OPTIONS) -> dict:
+    """One incremental run over rows changed from ``since``; returns its bounds.
 
-    Upserts into the versioned mart at ``mart_path`` and returns the run's bounds.
+    Upserts into the mart kept by day at ``mart_path``. Stored hits that a changed visit
+    lists, or listed before, get the visit that is right now.
     """
-    spark = raw.sparkSession
-    rows, info = batch_rows(raw, visits, since, until, options, decoded)
-    stored = read_versioned(spark, mart_path)
-    merged = rows if stored is None else inc.upsert_keep_visit(stored, rows)
-    info["path"] = write_new_version(merged, mart_path)
+    hits, info = batch_rows(raw, visits, since, None, options)
+    visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), options.feed)
+    upsert_days(cs.attach_visits(hits, visit_ids, options.process_code), mart_path, cs.HIT_KEY)
+    changed = visits.where(_changed(since)).select("visit_id").distinct()
+    listed = visits.join(changed, "visit_id", "left_semi").select(F.explode("watch_ids").alias("watch_id")).distinct()
+    repair_visits(mart_path, visits, options.feed, listed)
     return info
 
 
@@ -90,9 +93,8 @@ def hits_mart_incremental(spark: SparkSession, root: str, mart_path: str | None
                           changed_since: dt.datetime = CHANGED_SINCE) -> DataFrame:
     """One incremental batch upserted into the mart at ``mart_path`` (a new mart if absent)."""
     mart_path = mart_path or f"{new_output_root(spark, 'hits_mart')}/hits_mart"
-    info = run_batch(_raw(spark, root), read_table(spark, root, "visits"),
-                     changed_since, None, mart_path)
-    return spark.read.parquet(info["path"])
+    run_batch(_raw(spark, root), read_table(spark, root, "visits"), changed_since, mart_path)
+    return read_days(spark, mart_path)
 
 
 def load_days(raw: DataFrame, visits: DataFrame) -> list[dt.date]:
@@ -142,5 +144,8 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     if not days:
         return cs.full_mart(raw.limit(0), visits.limit(0))
     runs = spark.read.parquet(runs_path).withColumnRenamed("run", "_run")
-    path = write_new_version(inc.fold_runs(runs), mart_path)
+    # Every run leaves its hits with the visit that is right by then, so the visits of the
+    # whole feed decide in the end.
+    visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), options.feed)
+    path = write_new_version(cs.attach_visits(inc.fold_runs(runs), visit_ids, options.process_code), mart_path)
     return spark.read.parquet(path)

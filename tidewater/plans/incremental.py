@@ -9,8 +9,9 @@ One run handles the raw rows selected by a change predicate:
 3. when the batch is only part of the log (its earliest load is later than the log's),
    hits that those visits list but the batch lacks are re-read from older rows loaded
    no earlier than the first visit date, and added to the batch;
-4. each hit keeps its latest version, gets the greatest listing visit id, and the rows
-   are upserted into the mart (the incoming row wins).
+4. each hit keeps its latest version and is upserted into the mart (the incoming row
+   wins). Its visit is the greatest one that lists it among the latest rows of all visits,
+   not of the selected ones alone, since an older visit may list it too.
 
 Scale notes: the bounds are one-row aggregates returned as literals, so the re-read
 filters reach the Parquet scan; the backfill decodes only the watch id before its
@@ -98,11 +99,10 @@ def backfill_hits(raw: DataFrame, batch_hits: DataFrame, links: DataFrame,
 def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, visits_changed: Column,
                       options: BatchOptions = BatchOptions(),
                       decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
-    """Mart rows of one incremental run, and the bounds it used.
+    """Decoded hits of one incremental run, and the bounds it used.
 
-    The result holds one row per hit touched by the run: re-read hits and backfilled
-    hits, each with its latest version and the greatest visit of the feed listing it
-    among the selected visits. ``decoded`` may supply the valid rows of ``raw`` already
+    The result holds the latest version of each hit touched by the run: re-read hits and
+    backfilled hits. ``decoded`` may supply the valid rows of ``raw`` already
     decoded (with their payload), so that repeated runs parse each payload once.
     """
     def decode(rows: DataFrame) -> DataFrame:
@@ -132,37 +132,18 @@ def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, vi
     hits = batch
     if gate_open:
         hits = batch.unionByName(backfill_hits(raw, batch, links, options.backfill_pageview_rule, decoded))
-    latest = cs.latest_version(hits)
-    rows = cs.attach_visits(latest, cs.visit_of_hit(links, options.feed), options.process_code)
     info = {"bound": bound, "first_date": first_date, "gate_open": gate_open,
             "batch_min": batch_min, "source_min": source_min}
-    return rows, info
-
-
-def upsert_keep_visit(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert mart rows; a re-read hit that no selected visit lists keeps its stored visit."""
-    prior = stored.select(*cs.HIT_KEY, F.col("visit_id").alias("_prior_visit"))
-    incoming = (batch.join(prior, cs.HIT_KEY, "left")
-                .withColumn("visit_id", F.coalesce(F.col("visit_id"), F.col("_prior_visit")))
-                .drop("_prior_visit").select(*cs.MART_COLUMNS))
-    kept = stored.join(batch.select(*cs.HIT_KEY), cs.HIT_KEY, "left_anti")
-    return incoming.unionByName(kept.select(*cs.MART_COLUMNS))
+    return cs.latest_version(hits).drop("data"), info
 
 
 def fold_runs(runs: DataFrame, run_col: str = "_run") -> DataFrame:
-    """The mart that upserting each run's rows in ``run_col`` order would leave.
+    """The hits that upserting each run's rows in ``run_col`` order would leave.
 
-    An upsert replaces a hit's row with the incoming one, and an incoming row with no
-    visit keeps the stored visit. So each hit ends with the columns of the last run
-    that touched it, and the visit of the last run that gave it one. Both are
-    per-key aggregates with a partial step, so the whole sequence of upserts costs one
-    shuffle on the hit key instead of one mart rewrite per run.
+    An upsert replaces a hit's row with the incoming one, so each hit ends with the
+    columns of the last run that touched it. That is one aggregate with a partial step,
+    in place of one rewrite of the mart per run.
     """
-    others = [c for c in cs.MART_COLUMNS if c not in cs.HIT_KEY]
+    others = [c for c in cs.DECODED_COLUMNS if c not in cs.HIT_KEY]
     last = F.max_by(F.struct(*others), F.col(run_col))
-    visit = F.max(F.when(F.col("visit_id").isNotNull(), F.struct(F.col(run_col), F.col("visit_id"))))
-    folded = runs.groupBy(*cs.HIT_KEY).agg(last.alias("_last"), visit.alias("_visit"))
-    cols = [F.col(f"_last.{c}").alias(c) for c in others]
-    return (folded.select(*cs.HIT_KEY, *cols, F.col("_visit.visit_id").alias("_v"))
-            .withColumn("visit_id", F.col("_v")).drop("_v")
-            .select(*cs.MART_COLUMNS))
+    return runs.groupBy(*cs.HIT_KEY).agg(last.alias("_last")).select(*cs.HIT_KEY, "_last.*")
