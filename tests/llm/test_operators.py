@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import bpe, contamination, language, lines, quotations, repeats, sharding, similarity, toxicity, vectors
+from tidewater.llm import bpe, buckets, contamination, language, lines, quotations, repeats, sharding, similarity, toxicity, vectors
 from tidewater.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, key string, n int, item string"
@@ -102,6 +102,19 @@ def test_similar_texts_equal_all_pairs(documents, odd_texts):
         assert row.class_id == min([row.doc_id, *links[row.doc_id]])
 
 
+def test_a_large_bucket_is_compared_whole_in_small_tables(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ITEMS", 20)
+    monkeypatch.setattr(buckets, "PACK_ROWS", 40)
+
+    def comparer(table):
+        assert len(table) <= 100
+        return lambda a, b: np.ones((len(a), len(b)), bool)
+
+    items = spark.range(400).selectExpr("id AS item", "1L AS weight")
+    got = buckets.links_within_buckets(items.selectExpr("7L AS bucket", "item"), items, comparer).collect()
+    assert len(got) == 400 and {(r.n_links, r.component) for r in got} == {(399, 0)}
+
+
 def test_later_passages_go_and_the_first_stays(spark):
     a, b, c = ("a " * 30).strip(), ("b " * 30).strip(), ("c " * 60).strip()
     rows = [(1, f"{a}\n{b}\nshort"), (2, f"x\n{a}\n{b}\ny"), (3, f"{a}\nq"), (4, None), (5, ""), (6, f"{c}\n{c}"), (7, c), (None, c)]

@@ -20,7 +20,7 @@ from tidewater.llm.staging import staged
 
 #: Items compared with each other at once; larger buckets are cut into blocks of this size.
 BLOCK_ITEMS = 1_000
-#: Rows of small buckets that share one task's table.
+#: Rows of small buckets that share one task's table; a tenth of it is a table of its own.
 PACK_ROWS = 2_000
 
 #: Takes a table of items; returns a function that tells which of some rows match which others.
@@ -65,14 +65,16 @@ def links_within_buckets(members: DataFrame, items: DataFrame, comparer: Compare
     members = staged(members, "members")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     live = staged(members.join(sizes, "bucket"), "shared-buckets")
-    packs = max(1, live.count() // PACK_ROWS)
+    small = F.col("n") <= PACK_ROWS // 10
+    packs = max(1, live.where(small).count() // PACK_ROWS)
     of_item = live.groupBy("item").agg(F.array_sort(F.collect_set("bucket")).alias("buckets"))
     blocks = F.ceil(F.col("n") / BLOCK_ITEMS).cast("int")
     own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
     placed = (live.withColumn("blocks", blocks).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-              .withColumn("pack", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(packs)))
+              .withColumn("pack", F.xxhash64("bucket", "low", "high"))
+              .withColumn("pack", F.when(small, F.pmod("pack", F.lit(packs))).otherwise(F.col("pack")))
               .drop("n", "blocks", "other"))
     rows = placed.join(of_item.join(items, "item"), "item")
 
