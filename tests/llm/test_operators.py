@@ -122,6 +122,15 @@ def test_later_passages_go_and_the_first_stays(spark):
     assert got == {1: (rows[0][1], 0), 2: ("x\ny", 2), 3: (rows[2][1], 0), 4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("", 1), None: (c, 0)}
 
 
+def test_a_passage_goes_whole_if_its_parts_stand_elsewhere_before(spark):
+    h, p, q, long = (" ".join([w] * n) for w, n in (("h", 30), ("p", 30), ("q", 30), ("l", 50)))
+    rows = [(1, f"{h}\n{q}"), (2, f"{h}\n{p}"), (3, f"{h}\n{p}"), (4, f"{long}\nx"), (5, f"{long}\ny"), (6, f"{long}\ny"),
+            (7, f"v\n{long}"), (8, f"w\n{long}"), (9, f"w\n{long}")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1] and got[2].endswith(p) and got[3] == ""
+    assert [got[k] for k in range(4, 10)] == [rows[3][1], "y", "", "v", "w", ""]
+
+
 def test_vectors_link_as_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 16))

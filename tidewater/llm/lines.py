@@ -1,10 +1,11 @@
 """Delete passages of whole lines that stand earlier in the corpus.
 
-Lines are hashed, and runs of lines are fingerprinted by winnowing: of all short runs inside
-every stretch of fifty words, the one with the least hash is kept. A repeated stretch of
-fifty words therefore always brings the same fingerprint along. Each later place of a
-fingerprint is matched with its first place in the corpus, the match is extended line by
-line both ways, and the later lines are deleted.
+Lines are hashed, and runs of lines get fingerprints: the shortest stretch of fifty words
+from each line on and up to each line, and, by winnowing, the short run with the least hash
+inside every stretch. Each later place of a fingerprint is matched with its first place in
+the corpus, the match is extended line by line both ways, and the later lines are deleted.
+Every line of a repeated passage of fifty words lies in a stretch that the passage holds
+whole, so it goes even if parts of the passage stand elsewhere before other lines.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidewater.sources.tables import read_table
 
 #: Words that a stretch of lines needs to be found wherever it repeats.
 STRETCH_WORDS = 50
-#: Words that a fingerprinted run has at least; shorter repeats always stay.
+#: Words that a winnowed run has at least; shorter repeats always stay.
 RUN_WORDS = 25
 
 
@@ -45,6 +46,9 @@ def winnowed_lines(texts: FlatTexts, stretch: int, run: int) -> tuple[np.ndarray
     run_end = np.searchsorted(after, before + run)
     stretch_end = np.searchsorted(after, before + stretch)
     begins = np.flatnonzero(stretch_end <= last)
+    # The shortest stretch up to each line, if its text has one.
+    from_line = np.searchsorted(before, after - stretch, side="right") - 1
+    ends = np.flatnonzero(from_line >= (np.cumsum(sizes) - sizes)[text])
     if not len(begins):
         return line, text, begins, np.zeros(0, np.uint64)
     whole = np.minimum(run_end + 1, len(line))
@@ -56,7 +60,10 @@ def winnowed_lines(texts: FlatTexts, stretch: int, run: int) -> tuple[np.ndarray
     order = np.append(order, np.uint64(np.iinfo(np.uint64).max))
     least = np.minimum.reduceat(order, np.stack([begins, to], 1).ravel())[::2]
     chosen = np.unique((least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
-    return line, text, chosen, runs[chosen]
+    first = np.concatenate([chosen, begins, from_line[ends]])
+    behind = np.concatenate([whole[chosen], stretch_end[begins] + 1, ends + 1])
+    first, behind = np.divmod(np.unique(first * (len(line) + 1) + behind), len(line) + 1)
+    return line, text, first, mixed(SpanHash(line)(first, behind))
 
 
 def _fingerprints(documents: DataFrame, stretch: int, run: int) -> DataFrame:
