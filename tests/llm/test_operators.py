@@ -102,6 +102,16 @@ def test_similar_texts_equal_all_pairs(documents, odd_texts):
         assert row.class_id == min([row.doc_id, *links[row.doc_id]])
 
 
+def test_pairs_in_large_buckets_are_found_as_often(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 1)  # every bucket of a pair is large
+    rows = []
+    for k in range(3000):  # 40 of 50 shingles in common
+        shared = " ".join(f"s{k}x{i}" for i in range(44))
+        rows += [(2 * k + side, " ".join([shared, *(f"{'ab'[side]}{k}x{i}" for i in range(5))])) for side in (0, 1)]
+    got = similarity.near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("n_links = 0").count() / 2 <= 0.003 * 3000
+
+
 def test_a_large_bucket_is_compared_whole_in_small_tables(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ITEMS", 20)
     monkeypatch.setattr(buckets, "PACK_ROWS", 40)

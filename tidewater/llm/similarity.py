@@ -5,7 +5,8 @@ on into the buckets of those of its shingles that a random hash samples, about o
 them each time, and the hash depends on the path taken so far. Similar texts sample the
 same shingles and stay together; others soon part. Buckets left with few texts are
 compared exactly, large ones are split further, and the runs are repeated until a pair at
-the threshold is missed with a probability below the given one.
+the threshold is missed with a probability below the given one. Texts of large buckets take
+part in more runs, since the further splits part some similar texts too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 MISSED = 0.001
 #: Splits before the first comparison, and the most that a large bucket goes through.
 FIRST_SPLITS, MOST_SPLITS = 2, 4
+#: Share of the missed pairs that never meet after the first splits; the others part in large buckets.
+NEVER_MET = 0.6
 #: Shingles that are hashed at once; bounds a task's memory, not the results.
 SHINGLES_AT_ONCE = 1 << 18
 
@@ -83,16 +86,16 @@ def split_paths(paths: np.ndarray, owner: np.ndarray, shingles: np.ndarray, coun
     return np.concatenate([np.zeros(0, np.uint64), *new_paths]), np.concatenate([np.zeros(0, np.int64), *new_owner])
 
 
-def _buckets(documents: DataFrame, splits: int, similarity: float, runs: int) -> DataFrame:
+def _buckets(documents: DataFrame, splits: int, similarity: float, runs: range) -> DataFrame:
     """(``bucket``, ``item``) after the first splits of every run."""
-    starts = mixed(np.arange(1, runs + 1, dtype=np.uint64))
+    starts = mixed(np.arange(runs.start + 1, runs.stop + 1, dtype=np.uint64))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in flat_texts(batch.column(1)):
                 shingles, counts = shingle_sets(texts)
                 some = np.flatnonzero(counts)
-                paths, owner = np.repeat(starts, len(some)), np.tile(some, runs)
+                paths, owner = np.repeat(starts, len(some)), np.tile(some, len(runs))
                 for _ in range(splits):
                     paths, owner = split_paths(paths, owner, shingles, counts, similarity)
                 item = batch.column(0).slice(at, len(texts)).take(pa.array(owner))
@@ -179,12 +182,19 @@ def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col:
         F.min("id").cast("long").alias("item"), F.count(F.lit(1)).alias("weight")), "texts")
     # Every text is placed; copies meet again in distinct() under the id of the first of them.
     texts = rows.where(worded).select(F.col("id").cast("long").alias("item"), "text")
-    placed = staged(_buckets(texts, FIRST_SPLITS, similarity, runs_needed(missed)), "buckets")
+    runs = runs_needed(NEVER_MET * missed, FIRST_SPLITS)
+    placed = staged(_buckets(texts, FIRST_SPLITS, similarity, range(runs)), "buckets")
     members = placed.join(classes.select("item"), "item", "left_semi").select("bucket", "item")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = staged(members.join(sizes, "bucket", "left_semi"), "buckets")
     met = texts.join(members.select("item").distinct(), "item", "left_semi").dropDuplicates(["item"])
     met = staged(met.join(classes.select("item", "weight"), "item"), "met-texts")
+    large = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_ITEMS).select("bucket")
+    crowded = staged(members.join(large, "bucket", "left_semi").select("item").distinct(), "crowded-texts")
+    if not crowded.isEmpty():
+        more = range(runs, runs_needed((1 - NEVER_MET) * missed, MOST_SPLITS))
+        again = _buckets(met.join(crowded, "item", "left_semi"), FIRST_SPLITS, similarity, more)
+        members = staged(members.unionByName(again), "buckets")
     members = _split_large(members, met, MOST_SPLITS - FIRST_SPLITS, similarity)
     links = links_within_buckets(members, met, _set_comparer(similarity))
     known = classes.join(links, "item", "left").select(
