@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import bpe, buckets, contamination, language, lines, quotations, repeats, sharding, similarity, toxicity, vectors
 from tidewater.sources.tables import read_table
 
@@ -112,6 +113,22 @@ def test_pairs_in_large_buckets_are_found_as_often(spark, monkeypatch):
     assert got.where("n_links = 0").count() / 2 <= 0.003 * 3000
 
 
+def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, a), (1, b), (2, a + " end"), (3, b + " end"), (4, c), (4, c), (3, "other words"), (5, "!?"), (5, "!?")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, similarity.near_duplicate_texts(documents, missed=1e-6).collect()))
+    assert got == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 3, 0), (4, 4, 1), (4, 4, 1), (5, 5, 0), (5, 5, 0)]
+    kept = sorted(map(tuple, corpus_pipeline.keep_one_of_similar(spark, documents, "").collect()))
+    assert kept == sorted([(1, a), (1, b), (4, c), (3, "other words"), (5, "!?"), (5, "!?")])
+
+
+def test_vectors_that_repeat_an_id_are_linked_and_one_is_kept(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0), (4, [-1.0, 0.0], 0), (4, [-1.0, 0.0], 0)]
+    got = sorted(map(tuple, vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()))
+    assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 1, 4, False), (4, 1, 4, True)]
+
+
 def test_a_large_bucket_is_compared_whole_in_small_tables(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ITEMS", 20)
     monkeypatch.setattr(buckets, "PACK_ROWS", 40)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.staging import staged
+from tidewater.llm.staging import broadcast_if_small, staged
 
 #: Items compared with each other at once; larger buckets are cut into blocks of this size.
 BLOCK_ITEMS = 1_000
@@ -115,3 +115,18 @@ def links_within_buckets(members: DataFrame, items: DataFrame, comparer: Compare
     totals = found.groupBy("item").agg(F.sum("n_links").alias("n_links"))
     parts = connected_components(found.select(F.col("item").alias("a"), F.col("root").alias("b")))
     return totals.join(parts, "item")
+
+
+def with_first(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the links of equal records added, and ``first`` of each component.
+
+    ``classes`` has one row per ``item`` with its smallest ``id`` and its ``weight``;
+    ``first`` is the least (``id``, ``item``) that links reach, so it names one item even
+    if ids repeat.
+    """
+    own = F.struct("id", "item")
+    linked = staged(classes.join(links, "item"), "linked-items")
+    firsts = staged(linked.groupBy("component").agg(F.min(own).alias("least")), "first-items")
+    reached = linked.join(broadcast_if_small(firsts), "component").select("item", "n_links", "least")
+    return classes.join(reached, "item", "left").select(
+        "item", (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("least", own).alias("first"))

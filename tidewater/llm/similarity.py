@@ -16,12 +16,12 @@ from math import ceil, exp, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.buckets import BLOCK_ITEMS, links_within_buckets
+from tidewater.llm.buckets import BLOCK_ITEMS, links_within_buckets, with_first
 from tidewater.llm.flat import LOWER, FlatTexts, SpanHash, BYTE_VALUES, flat_texts, mixed, spread
-from tidewater.llm.staging import small_batches, staged
+from tidewater.llm.staging import broadcast_if_small, small_batches, staged
 from tidewater.sources.tables import read_table
 
 WORDS = 5
@@ -165,30 +165,23 @@ def _set_comparer(similarity: float):
     return comparer
 
 
-def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         similarity: float = SIMILARITY, missed: float = MISSED) -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``n_links``.
+def _text_item(id_col: str, text_col: str) -> Column:
+    """The key of a text that can have links, else null."""
+    worded = F.coalesce(F.col(text_col).rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False)) & F.col(id_col).isNotNull()
+    return F.when(worded, F.xxhash64(text_col))
 
-    ``n_links`` counts the other documents with a Jaccard similarity of at least
-    ``similarity``, and the class is the smallest id that links reach. Equal texts are
-    searched as one and link with each other. A text without words, null or not, links
-    with nothing. Rows with a null id link with nothing; rows that repeat an id are
-    documents of their own that share it. An empty table gives an empty result.
-    """
-    worded = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False)) & F.col("id").isNotNull()
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keys = [F.when(worded, F.xxhash64("text")).alias("h1"), F.when(worded, F.xxhash64(F.lit(1), "text")).alias("h2")]
-    classes = staged(rows.select("id", *keys).where("h1 is not null").groupBy("h1", "h2").agg(
-        F.min("id").cast("long").alias("item"), F.count(F.lit(1)).alias("weight")), "texts")
-    # Every text is placed; copies meet again in distinct() under the id of the first of them.
-    texts = rows.where(worded).select(F.col("id").cast("long").alias("item"), "text")
+
+def _text_classes(rows: DataFrame, similarity: float, missed: float) -> DataFrame:
+    """Per distinct text (``item``): ``n_links``, and ``first``, the least (``id``, ``item``) of its class."""
+    texts = rows.where("item is not null").select("item", F.col("id").cast("long").alias("id"), "text")
+    classes = staged(texts.groupBy("item").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "texts")
     runs = runs_needed(NEVER_MET * missed, FIRST_SPLITS)
-    placed = staged(_buckets(texts, FIRST_SPLITS, similarity, range(runs)), "buckets")
-    members = placed.join(classes.select("item"), "item", "left_semi").select("bucket", "item")
+    members = staged(_buckets(texts, FIRST_SPLITS, similarity, range(runs)), "buckets")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = staged(members.join(sizes, "bucket", "left_semi"), "buckets")
-    met = texts.join(members.select("item").distinct(), "item", "left_semi").dropDuplicates(["item"])
-    met = staged(met.join(classes.select("item", "weight"), "item"), "met-texts")
+    # Of equal texts only the one with the smallest id is sent on.
+    wanted = classes.join(members.select("item").distinct(), "item", "left_semi")
+    met = staged(texts.join(wanted, ["item", "id"]).dropDuplicates(["item"]).select("item", "text", "weight"), "met-texts")
     large = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_ITEMS).select("bucket")
     crowded = staged(members.join(large, "bucket", "left_semi").select("item").distinct(), "crowded-texts")
     if not crowded.isEmpty():
@@ -197,14 +190,42 @@ def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col:
         members = staged(members.unionByName(again), "buckets")
     members = _split_large(members, met, MOST_SPLITS - FIRST_SPLITS, similarity)
     links = links_within_buckets(members, met, _set_comparer(similarity))
-    known = classes.join(links, "item", "left").select(
-        "h1", "h2", (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-        F.coalesce("component", "item").alias("class_id"))
-    return rows.select("id", *keys).join(known, ["h1", "h2"], "left").select(
+    return with_first(classes, links)
+
+
+def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         similarity: float = SIMILARITY, missed: float = MISSED) -> DataFrame:
+    """One row per document: its id, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other documents with a Jaccard similarity of at least
+    ``similarity``, and the class is the smallest id that links reach. Equal texts are
+    searched as one and link with each other. A text without words, null or not, links
+    with nothing. Rows with a null id link with nothing; rows that repeat an id are
+    documents of their own that share it. An empty table gives an empty result.
+    """
+    rows = documents.select(F.col(id_col).alias("id"), _text_item(id_col, text_col).alias("item"), F.col(text_col).alias("text"))
+    known = _text_classes(rows, similarity, missed).select("item", "n_links", F.col("first.id").alias("class_id"))
+    return rows.select("id", "item").join(known, "item", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", F.col("id").cast("long")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def keep_first_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     similarity: float = SIMILARITY, missed: float = MISSED) -> DataFrame:
+    """``documents`` with exactly one row of each class of near duplicates: one with its smallest id.
+
+    Rows that link with nothing all stay, also if they share an id with others.
+    """
+    keyed = documents.withColumn("_item", _text_item(id_col, text_col))
+    rows = keyed.select(F.col(id_col).alias("id"), F.col("_item").alias("item"), F.col(text_col).alias("text"))
+    linked = staged(_text_classes(rows, similarity, missed).where("n_links > 0").select(
+        F.col("item").alias("_item"), F.col("first.id").alias("_id"), (F.col("first.item") == F.col("item")).alias("_first")), "near-duplicates")
+    linked = broadcast_if_small(linked)
+    alone = keyed.join(linked, "_item", "left_anti")
+    firsts = keyed.join(linked.where("_first"), "_item").where(F.col(id_col).cast("long") == F.col("_id")).dropDuplicates(["_item"])
+    return alone.select(*documents.columns).unionByName(firsts.select(*documents.columns))
+
+
 def text_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class and number of near duplicates of every document."""
     small_batches(spark)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.buckets import links_within_buckets
+from tidewater.llm.buckets import links_within_buckets, with_first
 from tidewater.llm.staging import staged
 from tidewater.sources.tables import read_table
 
@@ -86,8 +86,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors of the same label with a cosine of at least
-    ``similarity``; the component is the smallest id that links reach. Equal vectors are
-    compared as one. A vector links with nothing if its id, label, one component or the
+    ``similarity``; the component is the smallest id that links reach, and one row of it is
+    kept, also if ids repeat. Equal vectors are compared as one. A vector links with nothing if its id, label, one component or the
     vector itself is null, or if it is zero or not finite. Only vectors of one length are
     compared. An empty table gives an empty result.
     """
@@ -95,11 +95,12 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col:
              & F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))))
              & F.exists("v", lambda c: c != 0))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("v")).select(
-        "id", "label", F.when(sound, F.col("v")).alias("v"))
-    keys = [F.xxhash64("label", "v").alias("h1"), F.xxhash64(F.lit(1), "v", "label").alias("h2")]
-    classes = staged(rows.where("v is not null").groupBy(*keys).agg(
-        F.min("id").cast("long").alias("item"), F.count(F.lit(1)).alias("weight"), F.any_value("v").alias("v"),
-        F.any_value("label").alias("label"), F.any_value(F.size("v")).alias("length")), "vectors")
+        "id", "label", F.when(sound, F.col("v")).alias("v"), F.when(sound, F.xxhash64("label", "v")).alias("item"))
+    # Numbered, so that one of several equal rows can be kept.
+    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
+    classes = staged(rows.where("item is not null").groupBy("item").agg(
+        F.min(F.struct(F.col("id").cast("long").alias("id"), "row")).alias("least"), F.count(F.lit(1)).alias("weight"),
+        F.any_value("v").alias("v"), F.any_value("label").alias("label"), F.any_value(F.size("v")).alias("length")), "vectors")
     total = classes.count()
     grown: dict[int, list[Tree]] = {}
     if total:
@@ -135,14 +136,12 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col:
     members = placed.join(classes.select("item", "label", "length"), "item").select(
         F.xxhash64("tree", "leaf", "label", "length").alias("bucket"), "item")
     links = links_within_buckets(members, classes.select("item", "weight", "v"), comparer)
-    known = classes.select("h1", "h2", "item", "weight").join(links, "item", "left").select(
-        "h1", "h2", (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-        F.coalesce("component", "item").alias("component_id"))
-    keyed = rows.select("id", *[F.when(F.col("v").isNotNull(), k).alias(n) for k, n in zip(keys, ("h1", "h2"))])
-    return keyed.join(known, ["h1", "h2"], "left").select(
+    known = with_first(classes.select("item", F.col("least").alias("id"), "weight"), links).select(
+        "item", "n_links", F.col("first.id").alias("least"))
+    return rows.select("id", "item", "row").join(known, "item", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", F.col("id").cast("long")).alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+        F.coalesce("least.id", F.col("id").cast("long")).alias("component_id"),
+        F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept"))
 
 
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
