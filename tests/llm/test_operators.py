@@ -129,6 +129,14 @@ def test_vectors_that_repeat_an_id_are_linked_and_one_is_kept(spark):
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 1, 4, False), (4, 1, 4, True)]
 
 
+def test_vectors_of_a_rare_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SAMPLE_ROWS", 20)
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist(), 0) for i in range(2000)] + [(2000, [1.0, 0.0], 0), (2001, [1.0, 0.1], 0)]
+    got = {r.vec_id: r for r in vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert len(got) == 2002 and got[2001].n_links == 1 and got[2001].component_id == 2000
+
+
 def test_a_large_bucket_is_compared_whole_in_small_tables(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ITEMS", 20)
     monkeypatch.setattr(buckets, "PACK_ROWS", 40)

@@ -19,7 +19,7 @@ from tidewater.llm.staging import staged
 from tidewater.sources.tables import read_table
 
 TREES = 8
-#: Vectors whose medians place the splits; every vector is then put into the trees.
+#: Vectors of each length whose medians place the splits; every vector is then put into the trees.
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 250
 #: Distance from a split within which a unit vector goes to both sides, times sqrt(dimensions).
@@ -101,15 +101,12 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col:
     classes = staged(rows.where("item is not null").groupBy("item").agg(
         F.min(F.struct(F.col("id").cast("long").alias("id"), "row")).alias("least"), F.count(F.lit(1)).alias("weight"),
         F.any_value("v").alias("v"), F.any_value("label").alias("label"), F.any_value(F.size("v")).alias("length")), "vectors")
-    total = classes.count()
     grown: dict[int, list[Tree]] = {}
-    if total:
-        lengths = [r[0] for r in classes.select("length").distinct().collect()]
-        draws = 1 << 20
-        drawn = classes.where(F.pmod(F.xxhash64("item"), F.lit(draws)) < draws * min(1.0, SAMPLE_ROWS / total))
-        for length in lengths:
-            sample = _unit(drawn.where(F.col("length") == length).select("v").toArrow()["v"])
-            grown[length] = [Tree(sample.reshape(-1, length), total, seed) for seed in range(trees)]
+    draws = 1 << 20
+    for length, total in classes.groupBy("length").count().collect():
+        drawn = F.pmod(F.xxhash64("item"), F.lit(draws)) < draws * min(1.0, SAMPLE_ROWS / total)
+        sample = _unit(classes.where((F.col("length") == length) & drawn).select("v").toArrow()["v"])
+        grown[length] = [Tree(sample, total, seed) for seed in range(trees)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
