@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,18 @@ def row_key(id_col: str, text_col: str) -> Column:
 TEXTS_PER_BATCH = 500
 
 
+@contextmanager
+def text_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> Iterator[None]:
+    """Hand Python fewer rows at once in jobs that run inside the block; the session's setting returns."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Set the session's batch size, which counts when a stage's lazy result is written."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
