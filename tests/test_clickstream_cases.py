@@ -86,7 +86,9 @@ def test_quoted_and_bare_numbers_read_alike(spark):
 def test_empty_text_becomes_null_and_goals_parse(spark):
     row = decode_one(spark, title="", URL="/p", goalsID="[3, 17]")
     assert row["title"] is None and row["url"] == "/p" and row["goals_id"] == [3, 17]
-    assert decode_one(spark, goalsID="[]")["goals_id"] is None
+    for none in ("[]", "[ ]", " [] ", ""):
+        row = decode_one(spark, goalsID=none)
+        assert row["goals_id"] is None and row["hit_type"] == "other"
 
 
 def test_quarantine_reasons(spark):
@@ -207,7 +209,13 @@ GOOD_PAYLOAD = ('{"ym:pv:watchID": 12, "ym:pv:clientID": 3, "ym:pv:date": "2024-
 
 @pytest.mark.parametrize("payload, reason", [
     (GOOD_PAYLOAD, None),
+    (GOOD_PAYLOAD + " ", None),
     (GOOD_PAYLOAD + " tail", "bad_json"),
+    (GOOD_PAYLOAD + "]", "bad_json"),
+    (GOOD_PAYLOAD + "] junk", "bad_json"),
+    (GOOD_PAYLOAD + "] , [", "bad_json"),
+    (GOOD_PAYLOAD + ',{"end of payload":"1"}]', "bad_json"),
+    (GOOD_PAYLOAD + ",", "bad_json"),
     (GOOD_PAYLOAD + ", " + GOOD_PAYLOAD, "bad_json"),
     (GOOD_PAYLOAD + GOOD_PAYLOAD, "bad_json"),
     (GOOD_PAYLOAD.replace('"', "'"), "bad_json"),

@@ -83,14 +83,23 @@ VISITS_SCHEMA = T.StructType([
 ])
 
 
+#: Key of an object that is put behind each payload before it is parsed.
+END_KEY = "end of payload"
+
+
 def payload_schema() -> T.StructType:
-    """All 22 keys as strings; key matching is case-sensitive."""
-    return T.StructType([T.StructField(KEY_PREFIX + k, T.StringType()) for k, _ in PAYLOAD_KEYS])
+    """All 22 keys and the end mark as strings; key matching is case-sensitive."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in [*(KEY_PREFIX + k for k, _ in PAYLOAD_KEYS), END_KEY]])
+
+
+def _end_mark(data: Column) -> Column:
+    """A value that no payload can hold as its own end mark."""
+    return F.xxhash64(data).cast("string")
 
 
 def _parsed(data: Column) -> Column:
-    """The payload as the only element of an array, so that text after the object shows."""
-    return F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(payload_schema()),
+    """The payload and an end mark as an array; it has just these two if the payload is one object."""
+    return F.from_json(F.concat(F.lit("["), data, F.lit(f',{{"{END_KEY}":"'), _end_mark(data), F.lit('"}]')), T.ArrayType(payload_schema()),
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
@@ -123,7 +132,8 @@ def check_payloads(raw: DataFrame) -> DataFrame:
     # parser into every filter and projection that reads a field: each payload is
     # parsed exactly once.
     parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data")))).alias("_all"))
-    one = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
+    ended = (F.size("_all") == 2) & (F.get("_all", F.lit(1)).getField(END_KEY) == _end_mark(F.col("data")))
+    one = F.when(ended, F.get("_all", F.lit(0)))
     return parsed.withColumn("_p", one).drop("_all").withColumn("reason", reason)
 
 
@@ -193,7 +203,8 @@ def decode_checked(checked: DataFrame, pageview_rule: str = "all",
         cols.append(nullif_empty(text[c]).alias(c))
     for c in FLAG_COLUMNS:
         cols.append(text[c].try_cast("int").alias(c))
-    cols.append(F.when(goals_text != F.lit("[]"),
+    # A list without a number, however it is spelled, is no goal.
+    cols.append(F.when(goals_text.rlike("[0-9]"),
                        F.from_json(goals_text, T.ArrayType(T.LongType()))).alias("goals_id"))
     cols.extend(_param_columns(names, values))
     cols.extend([F.col("meta_timestamp"), F.col("meta_checkpoint")])
