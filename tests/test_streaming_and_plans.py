@@ -10,6 +10,8 @@ from tests.compare import rows_of_spark
 from tidewater.jobs import clickstream, history, incremental, quality, reconcile
 from tidewater.plans import clickstream as cs
 from tidewater.plans import incremental as inc
+from tidewater.sources.parted_table import manifest
+from tidewater.sources.sinks import committed_versions
 from tidewater.sources.tables import read_table
 from tidewater.streaming import hits_mart as stream
 
@@ -31,14 +33,14 @@ def test_stream_in_batches_with_restart_equals_full_load(spark, data_root):
     q = stream.start_hits_mart_stream(spark, f"{work}/raw", f"{work}/visits", state, ckpt,
                                       max_files_per_trigger=1)
     q.awaitTermination()
-    first_versions = len(stream.committed_versions(spark, f"{state}/mart"))
+    first_versions = len(committed_versions(spark, f"{state}/manifest"))
     assert first_versions >= 2
     split_into_files(raw.where(f"NOT ({cut})"), f"{work}/raw/b", 3)
     split_into_files(visits.where(f"NOT ({cut})"), f"{work}/visits/b", 2)
     q = stream.start_hits_mart_stream(spark, f"{work}/raw", f"{work}/visits", state, ckpt,
                                       max_files_per_trigger=2)
     q.awaitTermination()
-    assert len(stream.committed_versions(spark, f"{state}/mart")) > first_versions
+    assert len(committed_versions(spark, f"{state}/manifest")) > first_versions
     _, got = rows_of_spark(stream.current_mart(spark, state).select(*cs.MART_COLUMNS))
     _, want = rows_of_spark(cs.full_mart(raw, visits))
     assert got == want
@@ -56,6 +58,26 @@ def test_replaying_a_batch_is_harmless(spark, data_root):
     assert rows_of_spark(stream.current_mart(spark, work))[1] == once
 
 
+def test_a_small_batch_touches_only_its_own_buckets(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="tidewater-buckets-")
+    raw, visits = read_table(spark, root, "raw_hits"), read_table(spark, root, "visits")
+    everything = raw.withColumn("_kind", F.lit("hit")).unionByName(visits.withColumn("_kind", F.lit("visit")), allowMissingColumns=True)
+    stream.process_batch(everything, 0, work)
+    before = manifest(spark, work)
+    assert len(before) > 150
+
+    again = cs.valid_raw_rows(raw).limit(1).withColumn("meta_timestamp", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")).collect()
+    hit = spark.createDataFrame([tuple(r)[2:] for r in again], cs.RAW_HITS_SCHEMA)
+    stream.process_batch(hit.withColumn("_kind", F.lit("hit")).unionByName(everything.limit(0), allowMissingColumns=True), 1, work)
+    after = manifest(spark, work)
+    assert before.keys() == after.keys()
+    assert [key[0] for key in after if after[key] != before[key]] == ["mart"]
+    _, got = rows_of_spark(stream.current_mart(spark, work))
+    _, want = rows_of_spark(cs.full_mart(raw.unionByName(hit), visits))
+    assert got == want
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

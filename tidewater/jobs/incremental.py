@@ -13,7 +13,7 @@ from tidewater.plans import incremental as inc
 from tidewater.session import new_output_root
 from tidewater.jobs.upkeep import repair_visits
 from tidewater.sources.day_table import read_days, upsert_days
-from tidewater.sources.sinks import write_new_version, write_replace
+from tidewater.sources.sinks import stage, write_new_version, write_replace
 from tidewater.sources.tables import read_table
 
 CHANGED_SINCE = dt.datetime(2024, 3, 1)
@@ -81,7 +81,8 @@ def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, mart_path:
     lists, or listed before, get the visit that is right now.
     """
     hits, info = batch_rows(raw, visits, since, None, options)
-    visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), options.feed)
+    hits = stage(hits)
+    visit_ids = cs.visit_of_hit(cs.visit_hit_links(cs.visits_listing(visits, hits.select("watch_id"))), options.feed)
     upsert_days(cs.attach_visits(hits, visit_ids, options.process_code), mart_path, cs.HIT_KEY)
     changed = visits.where(_changed(since)).select("visit_id").distinct()
     listed = visits.join(changed, "visit_id", "left_semi").select(F.explode("watch_ids").alias("watch_id")).distinct()

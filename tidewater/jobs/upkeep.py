@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
-from tidewater.sources.day_table import read_days, replace_days
+from tidewater.sources.day_table import days_of_keys, read_days, replace_days
 from tidewater.sources.sinks import stage, write_replace
 
 
@@ -18,11 +18,16 @@ def repair_visits(mart_path: str, visits: DataFrame, feed: str = "visits",
     ``visit_id`` changes. ``watch_ids`` limits the search to hits that may have changed.
     """
     spark = visits.sparkSession
-    stored = read_days(spark, mart_path)
-    links = cs.visit_hit_links(visits)
-    if watch_ids is not None:
-        stored, links = (x.join(watch_ids, "watch_id", "left_semi") for x in (stored, links))
-    now = cs.visit_of_hit(links, feed).withColumnRenamed("visit_id", "new_visit_id")
+    if watch_ids is None:
+        stored = read_days(spark, mart_path)
+    else:
+        # Only the days that hold such hits are read, and only visits that may claim them.
+        watch_ids = stage(watch_ids)
+        index = days_of_keys(watch_ids, mart_path, "watch_id")
+        held = {r["day"] for r in index.select("day").distinct().collect()}
+        stored = read_days(spark, mart_path, held).join(watch_ids, "watch_id", "left_semi")
+        visits = cs.visits_listing(visits, watch_ids)
+    now = cs.visit_of_hit(cs.visit_hit_links(visits), feed).withColumnRenamed("visit_id", "new_visit_id")
     changed = stage(stored.select(*cs.HIT_KEY, "date", F.col("visit_id").alias("old_visit_id"))
                     .join(now, "watch_id", "left")
                     .where(~F.col("old_visit_id").eqNullSafe(F.col("new_visit_id"))))

@@ -311,12 +311,23 @@ def visit_of_hit(links: DataFrame, feed: str = "visits") -> DataFrame:
             .groupBy("watch_id").agg(F.max("visit_id").alias("visit_id")))
 
 
-def attach_visits(hits: DataFrame, visit_ids: DataFrame, process_code: str = "hits_mart") -> DataFrame:
-    """Mart rows: hits left-joined to their visit, with the derived id and lineage code."""
+def visits_listing(visits: DataFrame, watch_ids: DataFrame) -> DataFrame:
+    """Every row of the visits that list, or once listed, one of ``watch_ids``."""
+    some = (visits.select("visit_id", F.explode("watch_ids").alias("watch_id"))
+            .join(watch_ids, "watch_id", "left_semi").select("visit_id").distinct())
+    return visits.join(some, "visit_id", "left_semi")
+
+
+def attach_visits(hits: DataFrame, visit_ids: DataFrame, process_code: str = "hits_mart",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Mart rows: hits left-joined to their visit, with the derived id and lineage code.
+
+    ``keep`` names further columns of the hits to carry along.
+    """
     return (hits.join(visit_ids, "watch_id", "left")
             .withColumn("hit_id", surrogate_key("watch_id", "client_id"))
             .withColumn("meta_subproc_code", F.lit(process_code))
-            .select(*MART_COLUMNS))
+            .select(*MART_COLUMNS, *keep))
 
 
 def full_mart(raw: DataFrame, visits: DataFrame, feed: str = "visits",

@@ -1,55 +1,55 @@
-"""A table kept by day: a write replaces the days it touches and leaves other files alone.
+"""A keyed table kept by day, with an index that tells the day of each key.
 
-Each write puts its days into a new folder. A manifest, itself a versioned table of one
-row per day, then names the folder that holds each day. Readers follow the newest finished
-manifest, so a failed write changes nothing, and rows never vanish under a reader.
+An upsert looks its keys up in the index buckets they fall into and rewrites only the days
+it touches. It reads neither other days nor other keys, so its cost follows the batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.sinks import _fs, read_versioned, stage, write_new_version
+from tidewater.sources.parted_table import Change, bucket, manifest, read_parts, replace_parts
+from tidewater.sources.sinks import stage
 
+#: Buckets of the key index. A table keeps the number it was first written with.
+INDEX_BUCKETS = 64
 
-def _manifest(spark: SparkSession, table_path: str) -> dict[dt.date | None, str]:
-    """Folder of each day; the key None has an empty one that holds the schema."""
-    rows = read_versioned(spark, f"{table_path}/manifest")
-    return {} if rows is None else {r["day"]: r["path"] for r in rows.collect()}
+
+def _names(days: Collection[dt.date] | None) -> set[str] | None:
+    return None if days is None else {str(day) for day in days}
 
 
 def read_days(spark: SparkSession, table_path: str, days: Collection[dt.date] | None = None) -> DataFrame | None:
     """The table, or only some of its days; None when nothing was ever written."""
-    folders = _manifest(spark, table_path)
-    chosen = [path for day, path in folders.items() if day is None or days is None or day in days]
-    return spark.read.parquet(*chosen) if chosen else None
+    return read_parts(spark, table_path, "rows", _names(days))
+
+
+def _of_days(rows: DataFrame, days: Collection[dt.date], date_col: str) -> Change:
+    return Change("rows", rows, F.col(date_col).cast("string"), _names(days) or set())
 
 
 def replace_days(rows: DataFrame, days: Collection[dt.date], table_path: str, date_col: str = "date") -> None:
-    """Put ``rows`` in place of all stored rows of ``days``; every row must be of one of them."""
-    spark = rows.sparkSession
-    folders = _manifest(spark, table_path)
-    written = f"{table_path.rstrip('/')}/data/{uuid.uuid4().hex[:12]}"
-    if not folders:
-        rows.limit(0).write.parquet(f"{written}-schema")
-        folders[None] = f"{written}-schema"
-    # Rebalancing gathers a day's rows into few files, yet splits a day that is very large.
-    (rows.withColumn("_of_day", F.col(date_col)).hint("rebalance", "_of_day")
-     .write.partitionBy("_of_day").parquet(written))
-    fs, root, _ = _fs(spark, written)
-    found = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    folders = {day: path for day, path in folders.items() if day not in days}
-    folders |= {dt.date.fromisoformat(name.partition("=")[2]): f"{written}/{name}" for name in found}
-    write_new_version(spark.createDataFrame(list(folders.items()), "day date, path string").coalesce(1),
-                      f"{table_path}/manifest")
-
-
-def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col: str = "date") -> DataFrame:
+    """Put ``rows`` in place of all stored rows of ``days``, which must hold the same keys as before."""
+    replace_parts(rows.sparkSession, table_path, [_of_days(rows, days, date_col)])
+
+
+def days_of_keys(keys: DataFrame, table_path: str, key: str, buckets: int = INDEX_BUCKETS) -> DataFrame | None:
+    """Index rows (the table's keys and their ``day``) whose first key is in ``keys``.
+
+    ``key`` names that column. Only index buckets that such a key can be in are read.
+    """
+    asked = keys.select(key).distinct()
+    found = {r[0] for r in asked.select(bucket(key, buckets)).distinct().collect()}
+    index = read_parts(keys.sparkSession, table_path, "index", found)
+    return None if index is None else index.join(asked, key, "left_semi")
+
+
+def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col: str = "date",
+                buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Upsert ``batch`` by ``keys``, rewriting only the days it touches; return what changed per day.
 
     An incoming row replaces the stored one of its key, on whatever day that is. The batch
@@ -57,19 +57,23 @@ def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col
     """
     spark, keys = batch.sparkSession, list(keys)
     batch = stage(batch)
-    stored = read_days(spark, table_path)
-    stored = batch.limit(0) if stored is None else stored
-    met = (batch.select(*keys, F.col(date_col).alias("_new"))
-           .join(stored.select(*keys, F.col(date_col).alias("_old")), keys, "left"))
+    own = bucket(keys[0], buckets)
+    touched = {r[0] for r in batch.select(own).distinct().collect()}
+    placed = batch.select(*keys, F.col(date_col).alias("day"))
+    index = read_parts(spark, table_path, "index", touched)
+    index = placed.limit(0) if index is None else index
+    met = placed.withColumnRenamed("day", "_new").join(index.withColumnRenamed("day", "_old"), keys, "left")
     one, none = F.lit(1), F.lit(0)
     same = F.coalesce((F.col("_old") == F.col("_new")).cast("int"), none)
     counts = ["stored_rows", "inserted", "replaced", "removed"]
 
     def part(rows: DataFrame, day: str, *values) -> DataFrame:
-        return rows.select(F.col(day).alias("date"), *[v.alias(c) for v, c in zip(values, counts)])
+        return rows.select(F.col(day).alias("date"), *[v.cast("long").alias(c) for v, c in zip(values, counts)])
 
+    stored = [(dt.date.fromisoformat(name), p.rows) for (of, name), p in manifest(spark, table_path).items() if of == "rows" and name]
+    stored = spark.createDataFrame(stored, "day date, n long")
     report = stage(
-        part(stored, date_col, one, none, none, none)
+        part(stored, "day", F.col("n"), none, none, none)
         .unionByName(part(met, "_new", none, one - same, same, none))
         .unionByName(part(met.where("_old != _new"), "_old", none, none, none, one))
         .groupBy("date").agg(*[F.sum(c).alias(c) for c in counts])
@@ -78,6 +82,8 @@ def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col
     days = {r["date"] for r in report.where("touched").select("date").collect()}
     before = read_days(spark, table_path, days)
     if days or before is None:
-        kept = batch.limit(0) if before is None else before.join(batch.select(*keys), keys, "left_anti")
-        replace_days(batch.unionByName(kept.select(*batch.columns)), days, table_path, date_col)
+        left = lambda rows: rows.join(batch.select(*keys), keys, "left_anti")
+        rows = batch if before is None else batch.unionByName(left(before).select(*batch.columns))
+        replace_parts(spark, table_path, [_of_days(rows, days, date_col),
+                                          Change("index", placed.unionByName(left(index)), own, touched)])
     return report

@@ -23,6 +23,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def version_path(table_path: str, version: int) -> str:
+    return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{version}"
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers of ``table_path`` whose write completed."""
     fs, root, jvm = _fs(spark, table_path)
@@ -42,7 +46,7 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     versions = committed_versions(spark, table_path)
     if not versions:
         return None
-    return f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{versions[-1]}"
+    return version_path(table_path, versions[-1])
 
 
 def read_versioned(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -64,7 +68,7 @@ def write_new_version(df: DataFrame, table_path: str) -> str:
     nxt = (versions[-1] + 1) if versions else 0
     while fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"{_VERSION_PREFIX}{nxt}")):
         nxt += 1
-    path = f"{table_path.rstrip('/')}/{_VERSION_PREFIX}{nxt}"
+    path = version_path(table_path, nxt)
     df.write.mode("errorifexists").parquet(path)
     return path
 

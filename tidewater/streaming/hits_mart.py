@@ -2,20 +2,17 @@
 
 Both inputs are read with ``readStream`` and fixed schemas and unioned into one
 stream, so a single ``foreachBatch`` sees hits and visits of a micro-batch together.
-Late data is never dropped: there is no watermark. State lives in tables:
+Late data is never dropped: there is no watermark. The state is three tables in buckets:
 
-* ``hits``   - the latest decoded version of every hit;
-* ``visits`` - the latest row(s) of every visit;
-* ``mart``   - the published mart.
+* ``visits`` - the latest row(s) of every visit, by visit id;
+* ``links``  - the visits that list each hit now, by watch id;
+* ``mart``   - the published mart with the payload of each hit, by watch id.
 
-Each micro-batch writes version ``batch_id`` of each table, reading the newest
-versions below it, so a replayed batch recomputes the same result and a restart from
-the checkpoint resumes where the last committed batch left off. Only hits whose own
-rows arrived, or whose listing visits changed (old or new list), are recomputed.
-
-Scale notes: each micro-batch joins its keys against the state tables with semi and
-anti joins on ``watch_id`` and rewrites them as new versions; with a table format that
-supports ``MERGE`` the rewrite becomes ``DataFrame.mergeInto`` on the same keys.
+A micro-batch rewrites only the buckets that its rows fall into: its cost follows the
+batch and the size of a bucket, not the size of the mart. All three tables change at the
+same moment, as version ``batch_id`` of their manifest, and a batch reads the newest version
+below its own. So a replayed batch recomputes the same result, and a restart from the
+checkpoint resumes where the last committed batch left off.
 """
 
 from __future__ import annotations
@@ -26,85 +23,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans import clickstream as cs
 from tidewater.session import checkpoint_dir, new_output_root
-from tidewater.sources.sinks import committed_versions
+from tidewater.sources.parted_table import Change, bucket, read_parts, replace_parts
 
+#: Buckets of each state table. Choose it once per state folder, so that a bucket suits one task.
+BUCKETS = 64
 _HIT_COLS = [f.name for f in cs.RAW_HITS_SCHEMA.fields]
 _VISIT_COLS = [f.name for f in cs.VISITS_SCHEMA.fields]
 
 
-def _version_path(table: str, version: int) -> str:
-    return f"{table}/version={version}"
-
-
-def _read_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    older = [v for v in committed_versions(spark, table) if v < version]
-    return spark.read.parquet(_version_path(table, older[-1])) if older else None
-
-
-def _write(df: DataFrame, table: str, version: int) -> None:
-    # Version ``version`` is only ever written by micro-batch ``version``; a replay of
-    # that batch rewrites it from the same inputs.
-    df.write.mode("overwrite").parquet(_version_path(table, version))
-
-
-def _decoded_schema_frame(spark: SparkSession) -> DataFrame:
-    empty = spark.createDataFrame([], cs.RAW_HITS_SCHEMA)
-    return cs.decode_hits(empty, keep_payload=True)
-
-
 def process_batch(batch: DataFrame, batch_id: int, state_root: str, feed: str = "visits",
-                  process_code: str = "hits_mart") -> None:
+                  process_code: str = "hits_mart", buckets: int = BUCKETS) -> None:
     """Fold one micro-batch of hit and visit rows into the state and mart tables."""
     spark = batch.sparkSession
-    hits_t, visits_t, mart_t = (f"{state_root}/{n}" for n in ("hits", "visits", "mart"))
+
+    def stored(table: str, parts: set[str], like: DataFrame) -> DataFrame:
+        found = read_parts(spark, state_root, table, parts, before=batch_id)
+        return like.limit(0) if found is None else found.select(*like.columns)
+
+    def buckets_of(rows: DataFrame, key: str) -> set[str]:
+        return {r[0] for r in rows.where(F.col(key).isNotNull()).select(bucket(key, buckets)).distinct().collect()}
+
     batch = batch.persist()
-    # The decoded hits of the batch are read three times (keys, versions, ids to
-    # republish); they are decoded once and kept for the length of the batch.
-    incoming = None
+    kept = [batch]
     try:
-        raw = batch.where(F.col("_kind") == "hit").select(*_HIT_COLS)
+        # Decoded once for the length of the batch: its ids pick the buckets before its rows fill them.
+        incoming = cs.decode_hits(batch.where(F.col("_kind") == "hit").select(*_HIT_COLS), keep_payload=True).persist()
+        kept.append(incoming)
         new_visits = batch.where(F.col("_kind") == "visit").select(*_VISIT_COLS)
 
-        # Hits: latest version per key over stored and new versions.
-        incoming = cs.decode_hits(raw, keep_payload=True).persist()
-        stored = _read_before(spark, hits_t, batch_id)
-        if stored is None:
-            hits_next = cs.latest_version(incoming, cluster_by_watch=False)
-        else:
-            keys = incoming.select(*cs.HIT_KEY).distinct()
-            touched = stored.join(keys, cs.HIT_KEY, "left_semi").unionByName(incoming)
-            updated = cs.latest_version(touched, cluster_by_watch=False)
-            hits_next = stored.join(keys, cs.HIT_KEY, "left_anti").unionByName(updated)
-        _write(hits_next, hits_t, batch_id)
-        hits_next = spark.read.parquet(_version_path(hits_t, batch_id))
-
-        # Visits: latest row(s) per visit over stored and new rows.
-        stored_v = _read_before(spark, visits_t, batch_id)
-        if stored_v is None:
-            stored_v = spark.createDataFrame([], cs.VISITS_SCHEMA)
-        vids = new_visits.select("visit_id").distinct()
-        before = stored_v.join(vids, "visit_id", "left_semi")
-        merged_v = cs.latest_visit_rows(before.unionByName(new_visits))
-        visits_next = stored_v.join(vids, "visit_id", "left_anti").unionByName(merged_v)
-        _write(visits_next, visits_t, batch_id)
-        visits_next = spark.read.parquet(_version_path(visits_t, batch_id))
-
-        # Hits to republish: those that arrived, and those listed before or after by a changed visit.
-        listed = (before.unionByName(merged_v)
-                  .select(F.explode("watch_ids").alias("watch_id")))
-        recompute = (incoming.select("watch_id").unionByName(listed)
-                     .where(F.col("watch_id").isNotNull()).distinct())
-        links = cs.visit_hit_links(visits_next).join(recompute, "watch_id", "left_semi")
-        rows = cs.attach_visits(hits_next.join(recompute, "watch_id", "left_semi").drop("data"),
-                                cs.visit_of_hit(links, feed), process_code)
-        stored_m = _read_before(spark, mart_t, batch_id)
-        mart_next = rows if stored_m is None else (
-            stored_m.join(recompute, "watch_id", "left_anti").unionByName(rows))
-        _write(mart_next, mart_t, batch_id)
+        # Latest row(s) of the visits that share a bucket with a new one.
+        visit_parts = buckets_of(new_visits, "visit_id")
+        changed = new_visits.select("visit_id").distinct()
+        before = stored("visits", visit_parts, new_visits)
+        visits = cs.latest_visit_rows(before.unionByName(new_visits)).select(*_VISIT_COLS).persist()
+        kept.append(visits)
+
+        # Hits that a changed visit lists now, or listed before, may get another visit.
+        new_links = cs.visit_hit_links(visits.join(changed, "visit_id", "left_semi"))
+        old_ids = before.join(changed, "visit_id", "left_semi").select(F.explode("watch_ids").alias("watch_id"))
+        link_parts = buckets_of(new_links.select("watch_id").unionByName(old_ids), "watch_id")
+        mart_parts = link_parts | buckets_of(incoming, "watch_id")
+        links = stored("links", mart_parts, new_links).join(changed, "visit_id", "left_anti").unionByName(new_links)
+
+        hits = incoming.drop("meta_checkpoint")
+        latest = cs.latest_version(stored("mart", mart_parts, hits).unionByName(hits), cluster_by_watch=False)
+        mart = cs.attach_visits(latest, cs.visit_of_hit(links, feed), process_code, keep=("data",))
+        by_watch = bucket("watch_id", buckets)
+        replace_parts(spark, state_root, [
+            Change("visits", visits, bucket("visit_id", buckets), visit_parts),
+            Change("links", links.where(by_watch.isin(link_parts)), by_watch, link_parts),
+            Change("mart", mart, by_watch, mart_parts)], version=batch_id)
     finally:
-        if incoming is not None:
-            incoming.unpersist()
-        batch.unpersist()
+        for df in reversed(kept):
+            df.unpersist()
 
 
 def _file_stream(spark: SparkSession, path: str, schema, opts: dict) -> DataFrame:
@@ -139,8 +110,9 @@ def start_hits_mart_stream(spark: SparkSession, raw_path: str, visits_path: str,
 
 
 def current_mart(spark: SparkSession, state_root: str) -> DataFrame | None:
-    versions = committed_versions(spark, f"{state_root}/mart")
-    return spark.read.parquet(_version_path(f"{state_root}/mart", versions[-1])) if versions else None
+    """The mart after the last finished micro-batch, or None before the first."""
+    mart = read_parts(spark, state_root, "mart")
+    return None if mart is None else mart.select(*cs.MART_COLUMNS)
 
 
 def hits_mart_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
@@ -154,6 +126,6 @@ def hits_mart_stream(spark: SparkSession, root: str, state_root: str | None = No
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     mart = current_mart(spark, state_root)
-    return mart if mart is not None else cs.attach_visits(
-        _decoded_schema_frame(spark).drop("data"),
-        spark.createDataFrame([], "watch_id decimal(19,0), visit_id bigint"))
+    if mart is None:  # nothing ever arrived
+        return cs.full_mart(spark.createDataFrame([], cs.RAW_HITS_SCHEMA), spark.createDataFrame([], cs.VISITS_SCHEMA))
+    return mart
