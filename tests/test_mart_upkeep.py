@@ -5,11 +5,12 @@ from decimal import Decimal
 
 from tests.compare import rows_of_spark
 from tests.test_clickstream_cases import D, T, payload, raw
-from tidewater.jobs.incremental import run_batch
+from tidewater.jobs.incremental import hit_load_days, hits_mart_replay, late_hit_backfill, run_batch
 from tidewater.jobs.upkeep import erase_clients
 from tidewater.plans import clickstream as cs
 from tidewater.session import new_output_root
 from tidewater.sources.day_table import read_days, upsert_days
+from tidewater.sources.parted_table import manifest
 
 LATER = T + dt.timedelta(days=30)
 NEXT_DAY = D + dt.timedelta(days=1)
@@ -53,6 +54,45 @@ def test_a_run_attaches_the_right_visit_whatever_its_age(spark):
     assert {int(r["watch_id"]): r["visit_id"] for r in read_days(spark, table).collect()} == {1: 20, 2: None, 3: 30, 9: None}
 
 
+def loads(spark, *rows):
+    """Raw rows whose checkpoint is the day they were loaded."""
+    return spark.createDataFrame([(data, t.date(), t) for data, t in rows], cs.RAW_HITS_SCHEMA)
+
+
+def test_backfill_reads_only_days_that_hold_a_missing_hit(spark):
+    day = lambda n: T + dt.timedelta(days=n)
+    hits = loads(spark, (payload("5"), day(-3)), (payload("1", title="old"), T), (payload("1", title="newer"), day(2)), (payload("2"), day(1)),
+                 (payload("3")[:-9], T), (payload("9", date="2024-03-02"), day(60)))
+    visits = visit_rows(spark, (10, [1, 9, 5], day(61)), (20, [2], T))
+    root = new_output_root(spark, "tables")
+    hits.write.parquet(f"{root}/raw_hits.parquet")
+    visits.write.parquet(f"{root}/visits.parquet")
+    got = late_hit_backfill(spark, root, dt.datetime(2024, 3, 1), f"{root}/days").collect()
+    # Hit 5 was loaded before the day of its visit; hit 2 is listed by a visit that did not change.
+    assert sorted((int(r["watch_id"]), r["title"]) for r in got) == [(1, "newer"), (1, "old"), (9, None)]
+
+    before = manifest(spark, f"{root}/days")
+    assert {name for _, name in before} == {"", *(str(day(n).date()) for n in (-3, 0, 1, 2, 60))}
+    more = hits.unionByName(loads(spark, (payload("7"), day(1))))
+    days = {(r["watch_id"] and int(r["watch_id"]), r["load_day"]) for r in hit_load_days(more, f"{root}/days").collect()}
+    assert (7, day(1).date()) in days and (None, D) in days
+    after = manifest(spark, f"{root}/days")
+    assert [name for _, name in after if after[_, name] != before[_, name]] == [str(day(1).date())]
+
+
+def test_replay_of_a_few_days_leaves_the_full_mart(spark):
+    day = lambda n: T + dt.timedelta(days=n)
+    # Day 1 brings visits alone, day 3 an edited title, day 4 an old hit and a visit that drops one.
+    hits = loads(spark, (payload("1"), T), (payload("2", title="a"), T), (payload("2", title="b"), day(3)), (payload("3"), day(4)), (payload("4"), day(2)))
+    visits = visit_rows(spark, (10, [1, 2], day(1)), (20, [2, 3], day(3)), (20, [3], day(4)), (5, [4], day(6)))
+    root = new_output_root(spark, "tables")
+    hits.write.parquet(f"{root}/raw_hits.parquet")
+    visits.write.parquet(f"{root}/visits.parquet")
+    _, got = rows_of_spark(hits_mart_replay(spark, root).select(*cs.MART_COLUMNS))
+    _, want = rows_of_spark(cs.full_mart(hits, visits))
+    assert got == want
+
+
 def test_erased_clients_leave_hits_mart_and_visits(spark):
     hits = raw(spark, [(payload("1", client="gone"), T), (payload("2", client="gone"), T), (payload("2", client="kept"), T),
                        (payload("3", client="kept"), T), (payload("4", client="gone")[:-5], T),

@@ -13,6 +13,7 @@ from tidewater.plans import incremental as inc
 from tidewater.session import new_output_root
 from tidewater.jobs.upkeep import repair_visits
 from tidewater.sources.day_table import read_days, upsert_days
+from tidewater.sources.parted_table import Change, manifest, read_parts, replace_parts
 from tidewater.sources.sinks import stage, write_new_version, write_replace
 from tidewater.sources.tables import read_table
 
@@ -47,30 +48,39 @@ def visits_lookback(spark: SparkSession, root: str, changed_since: dt.datetime =
                              OPTIONS.feed, OPTIONS.lookback_days)
 
 
-def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime = CHANGED_SINCE) -> DataFrame:
-    """The decoded batch of one run plus the older hits re-read for its visits."""
+def hit_load_days(raw: DataFrame, table_path: str) -> DataFrame:
+    """Bring the table of each hit's load day up to date; it has ``watch_id`` and ``load_day``.
+
+    The table is kept by load day, with a row per loaded row. Only days whose number of
+    rows changed since the last call are parsed.
+    """
+    spark = raw.sparkSession
+    load_day = F.to_date("meta_timestamp")
+    known = {name: part.rows for (_, name), part in manifest(spark, table_path).items()}
+    loaded = raw.groupBy(load_day.alias("day")).count().collect()
+    new = [r["day"] for r in loaded if known.get(str(r["day"])) != r["count"]]
+    if new or not known:
+        ids = cs.loaded_watch_ids(raw.where(inc.loaded_on(new))).select("watch_id", load_day.alias("load_day"))
+        replace_parts(spark, table_path, [Change("hit_days", ids, F.col("load_day").cast("string"), {str(day) for day in new})])
+    return read_parts(spark, table_path, "hit_days")
+
+
+def late_hit_backfill(spark: SparkSession, root: str, changed_since: dt.datetime = CHANGED_SINCE,
+                      days_path: str | None = None) -> DataFrame:
+    """The decoded batch of one run plus the older hits re-read for its visits.
+
+    ``days_path`` names the table of load days that runs share (a new one if absent).
+    """
     raw = _raw(spark, root)
     visits = read_table(spark, root, "visits")
     bound = inc.checkpoint_bound(raw, _changed(changed_since))
-    batch = cs.decode_hits(raw.where(F.col("meta_checkpoint") >= F.lit(bound)), keep_payload=True)
+    batch = stage(cs.decode_hits(raw.where(F.col("meta_checkpoint") >= F.lit(bound)), keep_payload=True))
+    if not inc.gate_report(raw, bound).first()["gate_open"]:
+        return batch.drop("data")
     first_date = batch.agg(F.min("date")).first()[0]
-    links = cs.visit_hit_links(inc.select_visits(visits, first_date, _changed(changed_since), OPTIONS.feed))
-    gate = inc.gate_report(raw, bound).first()["gate_open"]
-    out = batch
-    if gate:
-        out = batch.unionByName(inc.backfill_hits(raw, batch, links))
-    return out.drop("data")
-
-
-def batch_rows(raw: DataFrame, visits: DataFrame, since: dt.datetime, until: dt.datetime | None,
-               options: inc.BatchOptions = OPTIONS,
-               decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
-    """Decoded hits of one incremental run over rows loaded before ``until``, changed from ``since``."""
-    if until is not None:
-        before = F.col("meta_timestamp") < F.lit(until)
-        raw, visits = raw.where(before), visits.where(before)
-        decoded = decoded.where(before) if decoded is not None else None
-    return inc.incremental_batch(raw, visits, _changed(since), _changed(since), options, decoded)
+    links = stage(cs.visit_hit_links(inc.select_visits(visits, first_date, _changed(changed_since), OPTIONS.feed)))
+    days = hit_load_days(raw, days_path or new_output_root(spark, "hit_days"))
+    return batch.unionByName(inc.backfill_hits(raw, batch, links, hit_days=days)).drop("data")
 
 
 def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, mart_path: str,
@@ -80,7 +90,7 @@ def run_batch(raw: DataFrame, visits: DataFrame, since: dt.datetime, mart_path:
     Upserts into the mart kept by day at ``mart_path``. Stored hits that a changed visit
     lists, or listed before, get the visit that is right now.
     """
-    hits, info = batch_rows(raw, visits, since, None, options)
+    hits, info = inc.incremental_batch(raw, visits, _changed(since), _changed(since), options)
     hits = stage(hits)
     visit_ids = cs.visit_of_hit(cs.visit_hit_links(cs.visits_listing(visits, hits.select("watch_id"))), options.feed)
     upsert_days(cs.attach_visits(hits, visit_ids, options.process_code), mart_path, cs.HIT_KEY)
@@ -121,21 +131,18 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     visits = read_table(spark, root, "visits")
     out = new_output_root(spark, "hits_mart_replay")
     mart_path = mart_path or f"{out}/hits_mart"
-    options = inc.BatchOptions(on_no_change="repair")
-    # Decode every payload once into a staged table in the shared folder; the daily
-    # runs then filter it by load time instead of parsing JSON again.
-    write_replace(cs.decode_hits(raw, options.pageview_rule, keep_payload=True), f"{out}/decoded")
-    decoded = spark.read.parquet(f"{out}/decoded")
-    write_replace(raw.select("meta_checkpoint", "meta_timestamp"), f"{out}/load_times")
-    load_times = spark.read.parquet(f"{out}/load_times")
+    # Every payload is decoded once into a table kept by load day, so that each run reads
+    # only the days it needs.
+    hits = cs.decode_hits(raw, OPTIONS.pageview_rule, keep_payload=True).withColumn("load_day", F.to_date("meta_timestamp"))
+    write_replace(hits.hint("rebalance", "load_day"), f"{out}/hits", ["load_day"])
+    hits = spark.read.schema(hits.schema).parquet(f"{out}/hits")
+    log = inc.LoadLog(hits, hits.select("watch_id", "load_day"), inc.summed_loads(raw, hits))
     runs_path = f"{out}/runs"
     days = load_days(raw, visits)
 
     def one_run(run: int, day: dt.date) -> None:
-        start = dt.datetime.combine(day, dt.time())
-        rows, _ = batch_rows(load_times, visits, start, start + dt.timedelta(days=1), options, decoded)
         # Each run writes its own folder, so runs can be written at the same time.
-        rows.write.parquet(f"{runs_path}/run={run}")
+        inc.batch_of_day(log, visits, day).write.parquet(f"{runs_path}/run={run}")
 
     # The runs are independent, so several are submitted at once; each is a Spark job
     # of its own and the scheduler shares the cluster between them.
@@ -147,6 +154,6 @@ def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = Non
     runs = spark.read.parquet(runs_path).withColumnRenamed("run", "_run")
     # Every run leaves its hits with the visit that is right by then, so the visits of the
     # whole feed decide in the end.
-    visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), options.feed)
-    path = write_new_version(cs.attach_visits(inc.fold_runs(runs), visit_ids, options.process_code), mart_path)
+    visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), OPTIONS.feed)
+    path = write_new_version(cs.attach_visits(inc.fold_runs(runs), visit_ids, OPTIONS.process_code), mart_path)
     return spark.read.parquet(path)

@@ -230,6 +230,12 @@ def valid_raw_rows(raw: DataFrame) -> DataFrame:
                     "data", "meta_checkpoint", "meta_timestamp"))
 
 
+def loaded_watch_ids(raw: DataFrame) -> DataFrame:
+    """The ``watch_id`` and load time of every raw row; the id is NULL where the row is not valid."""
+    watch = F.when(F.col("reason").isNull(), _field(F.col("_p"), "watchID").try_cast(WATCH_ID_TYPE))
+    return check_payloads(raw).select(watch.alias("watch_id"), "meta_timestamp")
+
+
 def latest_version(decoded: DataFrame, cluster_by_watch: bool = True) -> DataFrame:
     """One row per (watch_id, client_id): greatest load time, ties by greatest payload text.
 

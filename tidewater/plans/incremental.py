@@ -14,16 +14,17 @@ One run handles the raw rows selected by a change predicate:
    not of the selected ones alone, since an older visit may list it too.
 
 Scale notes: the bounds are one-row aggregates returned as literals, so the re-read
-filters reach the Parquet scan; the backfill decodes only the watch id before its
-semi-join and fully decodes the few survivors.
+filters reach the Parquet scan. The backfill can be told on which day each hit was loaded;
+it then reads and parses only days that hold a missing hit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
@@ -39,7 +40,6 @@ class BatchOptions:
     lookback_days: int = 1
     pageview_rule: str = "all"
     backfill_pageview_rule: str = "all"
-    on_no_change: str = "reload"
 
 
 def checkpoint_bound(raw: DataFrame, changed: Column) -> dt.date:
@@ -75,66 +75,132 @@ def select_visits(visits: DataFrame, first_date: dt.date | None, changed: Column
     return visits.where((F.col("meta_subproc_code") == F.lit(feed)) & (recent | changed))
 
 
+def loaded_on(days: Iterable[dt.date]) -> Column:
+    """True for rows loaded on one of ``days``, as ranges of load time that reach the scan."""
+    at, spans = F.col("meta_timestamp"), []
+    for day in sorted(set(days)):
+        if spans and spans[-1][1] == day:
+            spans[-1][1] = day + dt.timedelta(days=1)
+        else:
+            spans.append([day, day + dt.timedelta(days=1)])
+    inside = F.lit(False)
+    for first, end in spans:
+        low, high = (F.lit(dt.datetime.combine(d, dt.time())) for d in (first, end))
+        inside = inside | ((at >= low) & (at < high))
+    return inside
+
+
+def missing_hits(batch_hits: DataFrame, links: DataFrame) -> DataFrame:
+    """Ids that the linked visits list but the batch lacks."""
+    return links.select("watch_id").distinct().join(batch_hits.select("watch_id").distinct(), "watch_id", "left_anti")
+
+
+def first_load(links: DataFrame) -> dt.date | None:
+    """The first day on which a listed hit can have been loaded: the day of the first visit."""
+    return links.agg(F.min("date")).first()[0]
+
+
+def load_days_of(hit_days: DataFrame, missing: DataFrame, since: dt.date, until: dt.date | None = None) -> list[dt.date]:
+    """Load days from ``since`` to ``until`` that hold a missing hit.
+
+    ``hit_days`` has a ``watch_id`` and its ``load_day`` per loaded row. The result has one
+    entry per day.
+    """
+    near = hit_days.where(F.col("load_day") >= F.lit(since))
+    if until is not None:
+        near = near.where(F.col("load_day") <= F.lit(until))
+    return [r[0] for r in near.join(missing, "watch_id", "left_semi").select("load_day").distinct().collect()]
+
+
 def backfill_hits(raw: DataFrame, batch_hits: DataFrame, links: DataFrame,
-                  pageview_rule: str = "all", decoded: DataFrame | None = None) -> DataFrame:
+                  pageview_rule: str = "all", hit_days: DataFrame | None = None) -> DataFrame:
     """Decoded older hits that the linked visits list but the batch lacks.
 
     Only rows loaded no earlier than the first visit date are considered: a hit cannot
-    be loaded before its visit's day. With ``decoded`` (the log already decoded) no
-    payload is parsed again.
+    be loaded before its visit's day. With ``hit_days`` only load days that hold a
+    missing hit are read and parsed.
     """
-    first_visit = links.agg(F.min("date")).first()[0]
+    first_visit = first_load(links)
     if first_visit is None:
         return batch_hits.limit(0)
-    missing = links.select("watch_id").distinct().join(
-        batch_hits.select("watch_id").distinct(), "watch_id", "left_anti")
-    since = F.col("meta_timestamp") >= F.lit(dt.datetime.combine(first_visit, dt.time()))
-    if decoded is not None:
-        return decoded.where(since).join(missing, "watch_id", "left_semi")
-    ids = cs.valid_raw_rows(raw.where(since)).join(missing, "watch_id", "left_semi")
-    return cs.decode_hits(ids.select("data", "meta_checkpoint", "meta_timestamp"),
-                          pageview_rule, keep_payload=True)
+    missing = missing_hits(batch_hits, links)
+    if hit_days is None:
+        older = raw.where(F.col("meta_timestamp") >= F.lit(dt.datetime.combine(first_visit, dt.time())))
+    else:
+        missing = stage(missing)
+        older = raw.where(loaded_on(load_days_of(hit_days, missing, first_visit)))
+    # Only the id is decoded ahead of the join; the few rows that pass are decoded in full.
+    found = cs.valid_raw_rows(older).join(missing, "watch_id", "left_semi")
+    return cs.decode_hits(found.select("data", "meta_checkpoint", "meta_timestamp"), pageview_rule, keep_payload=True)
 
 
 def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, visits_changed: Column,
-                      options: BatchOptions = BatchOptions(),
-                      decoded: DataFrame | None = None) -> tuple[DataFrame, dict]:
+                      options: BatchOptions = BatchOptions()) -> tuple[DataFrame, dict]:
     """Decoded hits of one incremental run, and the bounds it used.
 
     The result holds the latest version of each hit touched by the run: re-read hits and
-    backfilled hits. ``decoded`` may supply the valid rows of ``raw`` already
-    decoded (with their payload), so that repeated runs parse each payload once.
+    backfilled hits.
     """
-    def decode(rows: DataFrame) -> DataFrame:
-        if decoded is None:
-            return cs.decode_hits(rows, options.pageview_rule, keep_payload=True)
-        return decoded
-
-    least = raw.where(raw_changed).agg(F.min("meta_checkpoint")).first()[0]
-    if least is None and options.on_no_change == "repair":
-        # Nothing new in the hit log: only visits changed, so start from an empty
-        # batch and let the backfill re-read the hits those visits list.
-        batch = decode(raw.limit(0)).limit(0)
-        bound, first_date, gate_open, batch_min, source_min = None, None, True, None, None
-    else:
-        bound = least if least is not None else EPOCH
-        in_batch = F.col("meta_checkpoint") >= F.lit(bound)
-        batch = decode(raw.where(in_batch)).where(in_batch)
-        if decoded is None:
-            # The batch is read by the first-date bound, the backfill and the mart rows;
-            # it is decoded once and staged in the shared checkpoint folder.
-            batch = stage(batch)
-        first_date = batch.agg(F.min("date")).first()[0]
-        gate = gate_report(raw, bound).first()
-        gate_open, batch_min, source_min = gate["gate_open"], gate["batch_min"], gate["source_min"]
-    chosen = select_visits(visits, first_date, visits_changed, options.feed, options.lookback_days)
-    links = cs.visit_hit_links(chosen)
+    bound = checkpoint_bound(raw, raw_changed)
+    # The batch is read by the first-date bound, the backfill and the mart rows; it is
+    # decoded once and staged in the shared checkpoint folder.
+    batch = stage(cs.decode_hits(raw.where(F.col("meta_checkpoint") >= F.lit(bound)), options.pageview_rule, keep_payload=True))
+    first_date = batch.agg(F.min("date")).first()[0]
+    gate = gate_report(raw, bound).first()
     hits = batch
-    if gate_open:
-        hits = batch.unionByName(backfill_hits(raw, batch, links, options.backfill_pageview_rule, decoded))
-    info = {"bound": bound, "first_date": first_date, "gate_open": gate_open,
-            "batch_min": batch_min, "source_min": source_min}
-    return cs.latest_version(hits).drop("data"), info
+    if gate["gate_open"]:
+        links = cs.visit_hit_links(select_visits(visits, first_date, visits_changed, options.feed, options.lookback_days))
+        hits = batch.unionByName(backfill_hits(raw, batch, links, options.backfill_pageview_rule))
+    return cs.latest_version(hits).drop("data"), {"bound": bound, "first_date": first_date, **gate.asDict()}
+
+
+@dataclass(frozen=True)
+class LoadLog:
+    """A decoded hit log kept by load day, for runs that each see a few days of it.
+
+    ``hits`` are decoded rows with their payload and ``load_day``, which is also how their
+    files are kept; ``hit_days`` has the ``watch_id`` and ``load_day`` of each. ``loads`` sums
+    up the log: one row per load day and checkpoint with its first load time and hit date.
+    """
+    hits: DataFrame
+    hit_days: DataFrame
+    loads: list[Row]
+
+
+def summed_loads(raw: DataFrame, hits: DataFrame) -> list[Row]:
+    """The ``loads`` of a :class:`LoadLog`; as many rows as there are load days and checkpoints."""
+    by = [F.to_date("meta_timestamp").alias("load_day"), "meta_checkpoint"]
+    return (raw.groupBy(*by).agg(F.min("meta_timestamp").alias("first_load"))
+            .join(hits.groupBy(*by).agg(F.min("date").alias("first_date")), ["load_day", "meta_checkpoint"], "left").collect())
+
+
+def batch_of_day(log: LoadLog, visits: DataFrame, day: dt.date, options: BatchOptions = BatchOptions()) -> DataFrame:
+    """Decoded hits of the run that follows the loads of ``day``, as the log stood by then.
+
+    The same steps as :func:`incremental_batch`, but every bound comes from ``log.loads``,
+    and only load days that the run needs are read. Where the day brought visits alone,
+    the hits they list are re-read.
+    """
+    start = dt.datetime.combine(day, dt.time())
+    visits = visits.where(F.col("meta_timestamp") < F.lit(start + dt.timedelta(days=1)))
+    so_far = [r for r in log.loads if r["load_day"] <= day]
+    bound = min((r["meta_checkpoint"] for r in so_far if r["load_day"] == day), default=None)
+    own = [r for r in so_far if bound is not None and r["meta_checkpoint"] >= bound]
+    of_days = lambda days: log.hits.where(F.col("load_day").isin(sorted(set(days)))).drop("load_day")
+    batch = of_days(r["load_day"] for r in own)
+    if own:
+        batch = batch.where(F.col("meta_checkpoint") >= F.lit(bound))
+        if min(r["first_load"] for r in own) == min(r["first_load"] for r in so_far):
+            return cs.latest_version(batch).drop("data")
+    first_date = min((r["first_date"] for r in own if r["first_date"]), default=None)
+    links = stage(cs.visit_hit_links(select_visits(visits, first_date, F.col("meta_timestamp") >= F.lit(start),
+                                                   options.feed, options.lookback_days)))
+    first_visit = first_load(links)
+    if first_visit is None:
+        return cs.latest_version(batch).drop("data")
+    missing = stage(missing_hits(batch, links))
+    older = of_days(load_days_of(log.hit_days, missing, first_visit, day)).join(missing, "watch_id", "left_semi")
+    return cs.latest_version(batch.unionByName(older)).drop("data")
 
 
 def fold_runs(runs: DataFrame, run_col: str = "_run") -> DataFrame:
