@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
 from tidewater.plans import journeys
+from tidewater.session import new_output_root
+from tidewater.sources.sinks import write_replace
 from tidewater.sources.tables import read_table
 
 #: Hit log and visit feed of each hit feed. Ids of one feed never refer to the other.
@@ -58,3 +60,25 @@ def ad_conversion_export(spark: SparkSession, root: str) -> DataFrame:
     """Orders with the ad click that led to them, for upload to the ad platform."""
     raw = read_table(spark, root, "raw_hits")
     return journeys.orders_with_click(cs.latest_version(cs.decode_hits(raw, keep_payload=True)))
+
+
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors go from each page: entries, steps to the next page and exits."""
+    return journeys.page_steps(mart_of_feeds(spark, root))
+
+
+def client_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients come back in each week after their first, per feed."""
+    latest = [cs.latest_version(cs.decode_hits(feed_tables(spark, root, feed)[0], keep_payload=True))
+              .select(F.lit(feed).alias("feed"), "client_id", "date") for feed in FEEDS]
+    return journeys.weekly_retention(reduce(DataFrame.unionByName, latest))
+
+
+def visit_mart_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The visit mart of both feeds, written under ``out`` in place of an earlier one."""
+    out = out or new_output_root(spark, "visit_mart")
+    marts = []
+    for feed in FEEDS:
+        raw, visits = feed_tables(spark, root, feed)
+        marts.append(journeys.visit_mart(cs.full_mart(raw, visits), visits).select(F.lit(feed).alias("feed"), "*"))
+    return spark.read.parquet(write_replace(reduce(DataFrame.unionByName, marts), f"{out}/visit_mart"))

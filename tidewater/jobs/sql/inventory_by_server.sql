@@ -1,6 +1,3 @@
 SELECT server, db, obj_kind, count(DISTINCT (schema_name, obj)) AS objects, max(modify_date) AS latest
-FROM (SELECT o.*, CASE WHEN trim(obj_type) IN ('P', 'PC', 'RF') THEN 'PROCEDURE'
-                       WHEN trim(obj_type) = 'V' THEN 'VIEW'
-                       WHEN trim(obj_type) IN ('TF', 'FT', 'FN', 'FS', 'AF') THEN 'FUNCTION' END AS obj_kind
-      FROM object_inventory o) x
+FROM object_inventory LEFT JOIN {{object_kinds}} k ON code = trim(obj_type)
 GROUP BY ALL

@@ -1,5 +1,2 @@
-SELECT server, db, schema_name, obj, trim(obj_type) AS obj_code,
-       CASE WHEN trim(obj_type) IN ('P', 'PC', 'RF') THEN 'PROCEDURE'
-            WHEN trim(obj_type) = 'V' THEN 'VIEW'
-            WHEN trim(obj_type) IN ('TF', 'FT', 'FN', 'FS', 'AF') THEN 'FUNCTION' END AS obj_kind
-FROM object_inventory
+SELECT server, db, schema_name, obj, trim(obj_type) AS obj_code, obj_kind
+FROM object_inventory LEFT JOIN {{object_kinds}} k ON code = trim(obj_type)

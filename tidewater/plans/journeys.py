@@ -123,3 +123,60 @@ def orders_with_click(latest: DataFrame, within: str = "INTERVAL 720 HOURS") ->
             .select("watch_id", "client_id", F.col("_led.gclid").alias("gclid"),
                     F.col("_led.date_time").alias("click_time"), F.col("date_time").alias("order_time"),
                     "price", "currency"))
+
+
+def page_steps(mart: DataFrame, feed_col: str = "feed") -> DataFrame:
+    """Steps from page to page within visits: ``from_page`` is NULL on entry, ``to_page`` on exit.
+
+    Page views follow each other by time, then id. ``steps`` counts all steps of a kind and
+    ``visits`` the visits that take one.
+    """
+    views = (mart.where((F.col("hit_type") == "pageview") & F.col("visit_id").isNotNull() & F.col("url").isNotNull())
+             .select(feed_col, "visit_id", "date_time", "watch_id", "client_id", page_address(F.col("url")).alias("_page")))
+    in_visit = Window.partitionBy(feed_col, "visit_id").orderBy("date_time", "watch_id", "client_id")
+    step = lambda a, b: F.struct(a.alias("from_page"), b.alias("to_page"))
+    into = step(F.lag("_page").over(in_visit), F.col("_page"))
+    taken = views.select(feed_col, "visit_id", into.alias("_into"), F.lead("_page").over(in_visit).isNull().alias("_last"))
+    leaving = step(F.col("_into.to_page"), F.lit(None).cast("string"))
+    taken = taken.select(feed_col, "visit_id", F.explode(F.when(F.col("_last"), F.array("_into", leaving)).otherwise(F.array("_into"))).alias("_step"))
+    kind = [feed_col, "from_page", "to_page"]
+    return (taken.select(feed_col, "visit_id", "_step.*").groupBy(*kind, "visit_id").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*kind).agg(F.sum("_n").alias("steps"), F.count(F.lit(1)).alias("visits")))
+
+
+def weekly_retention(hits: DataFrame, feed_col: str = "feed") -> DataFrame:
+    """Of the clients first seen in a week, how many come back in each later week.
+
+    Weeks start on Monday. A client counts once a week, so a busy one is a few rows at most.
+    """
+    weeks = hits.select(feed_col, "client_id", F.trunc("date", "week").alias("_week")).distinct()
+    first = F.min("_week").over(Window.partitionBy(feed_col, "client_id"))
+    cohorts = (weeks.withColumn("cohort_week", first)
+               .groupBy(feed_col, "cohort_week", F.floor(F.date_diff("_week", "cohort_week") / 7).cast("int").alias("week_no"))
+               .agg(F.count(F.lit(1)).alias("clients")))
+    began = F.max(F.when(F.col("week_no") == 0, F.col("clients"))).over(Window.partitionBy(feed_col, "cohort_week"))
+    return cohorts.withColumn("cohort_clients", began)
+
+
+def visit_mart(mart: DataFrame, visits: DataFrame, code: str = "visits") -> DataFrame:
+    """One row per visit whose latest row is of feed ``code``: client, times, pages, goals, orders, ad click.
+
+    First and last hits go by time, then id. A visit without hits stays, with counts of 0.
+    """
+    latest = F.max("meta_timestamp").over(Window.partitionBy("visit_id"))
+    listed = (visits.select("visit_id", "date", "meta_subproc_code", "meta_timestamp", latest.alias("_latest"))
+              .where((F.col("meta_timestamp") == F.col("_latest")) & (F.col("meta_subproc_code") == code))
+              .groupBy("visit_id").agg(F.min("date").alias("date")))
+    view = F.col("hit_type") == "pageview"
+    at = lambda value: F.struct("date_time", "watch_id", F.col("client_id").alias("_client"), F.col(value).alias("value"))
+    page = F.when(view & F.col("url").isNotNull(), at("url"))
+    click = F.when(F.col("gclid").isNotNull(), at("gclid"))
+    goals = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("goals_id")))))
+    found = mart.where(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(
+        F.min(at("client_id"))["value"].alias("client_id"), F.min("date_time").alias("started_at"), F.max("date_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("hits"), F.count_if(view).alias("pageviews"), F.count_if(order_price().isNotNull()).alias("orders"),
+        F.min(page)["value"].alias("entry_url"), F.max(page)["value"].alias("exit_url"), goals.alias("goals"), F.min(click)["value"].alias("gclid"))
+    counts = ["hits", "pageviews", "orders"]
+    none = F.array().cast("array<bigint>")
+    return (listed.join(found, "visit_id", "left").na.fill(0, counts).withColumn("goals", F.coalesce("goals", none))
+            .select("visit_id", "date", "client_id", "started_at", "ended_at", *counts, "entry_url", "exit_url", "goals", "gclid"))
