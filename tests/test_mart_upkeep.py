@@ -6,11 +6,12 @@ from decimal import Decimal
 from tests.compare import rows_of_spark
 from tests.test_clickstream_cases import D, T, payload, raw
 from tidewater.jobs.incremental import hit_load_days, hits_mart_replay, late_hit_backfill, run_batch
-from tidewater.jobs.upkeep import erase_clients
+from tidewater.jobs.upkeep import erase_clients, refresh_daily_report, store_feed
 from tidewater.plans import clickstream as cs
+from tidewater.plans.compare import compare_builds
 from tidewater.session import new_output_root
 from tidewater.sources.day_table import read_days, upsert_days
-from tidewater.sources.parted_table import manifest
+from tidewater.sources.parted_table import manifest, read_parts
 
 LATER = T + dt.timedelta(days=30)
 NEXT_DAY = D + dt.timedelta(days=1)
@@ -94,16 +95,46 @@ def test_replay_of_a_few_days_leaves_the_full_mart(spark):
 
 
 def test_erased_clients_leave_hits_mart_and_visits(spark):
+    odd = "a, b: c"  # an id with blanks and marks
     hits = raw(spark, [(payload("1", client="gone"), T), (payload("2", client="gone"), T), (payload("2", client="kept"), T),
-                       (payload("3", client="kept"), T), (payload("4", client="gone")[:-5], T),
-                       (payload("4", client="kept")[:-5], T)])
-    visits = visit_rows(spark, (1, [1, 2, None, 2, 8], T), (2, [1, 1], T), (3, [], T), (4, None, T), (5, [3], T), (5, [3], T))
+                       (payload("3", client="kept"), T), (payload("4", client="gone")[:-5], T), (payload("5", client=odd)[:-5], T),
+                       (payload("4", client="kept")[:-5], T), (payload("6", client="kept"), LATER)])
+    visits = visit_rows(spark, (1, [1, 2, None, 2, 8], T), (2, [1, 1], T), (3, [], T), (4, None, T), (5, [3], T), (5, [3], T), (6, [6], LATER))
     out = new_output_root(spark, "erased")
-    left = erase_clients(hits, visits, spark.createDataFrame([("gone",)], "client_id string"), out)
+    store_feed(hits, visits, out)
+    before = manifest(spark, f"{out}/log")
+    left = erase_clients(out, spark.createDataFrame([("gone",), (odd,)], "client_id string"))
     _, got = rows_of_spark(left.select("visit_id", "watch_ids"))
-    _, want = rows_of_spark(visit_rows(spark, (1, [2, None, 2, 8], T), (3, [], T), (4, None, T), (5, [3], T), (5, [3], T))
+    _, want = rows_of_spark(visit_rows(spark, (1, [2, None, 2, 8], T), (3, [], T), (4, None, T), (5, [3], T), (5, [3], T), (6, [6], T))
                             .select("visit_id", "watch_ids"))
     assert got == want
-    assert not [r for r in spark.read.parquet(f"{out}/hits").collect() if "gone" in r["data"]]
-    assert spark.read.parquet(f"{out}/hits").count() == 3
-    assert {r["client_id"] for r in spark.read.parquet(f"{out}/mart").collect()} == {"kept"}
+    rows = [r["data"] for r in read_parts(spark, f"{out}/log", "hits").collect()]
+    assert len(rows) == 4 and not [r for r in rows if "gone" in r or odd in r]
+    assert {r["client_id"] for r in read_days(spark, f"{out}/mart").collect()} == {"kept"}
+    assert {r["client_id"] for r in read_parts(spark, f"{out}/mart", "index").collect()} == {"kept"}
+    after = manifest(spark, f"{out}/log")
+    late = str(LATER.date())
+    assert all(after[table, late] == before[table, late] for table in ("hits", "visits"))
+
+
+def test_report_refresh_rewrites_only_changed_days(spark):
+    none = visit_rows(spark)
+    mart = lambda *hits: cs.full_mart(raw(spark, [(payload(w, client=c, isPageView=1, date=str(d)), T) for w, c, d in hits]), none)
+    path = new_output_root(spark, "report")
+    refresh_daily_report(mart(("1", "a", D), ("2", "a", NEXT_DAY)), path)
+    before = manifest(spark, path)
+    got = refresh_daily_report(mart(("1", "a", D), ("2", "a", LATER.date()), ("3", "b", LATER.date())), path).collect()
+    assert {tuple(r) for r in got} == {(D, "1", 1, 1, 0, 1, 1, 0, False), (NEXT_DAY, "1", 1, 1, 0, 0, 0, 0, True),
+                                       (LATER.date(), "1", 0, 0, 0, 2, 2, 0, True)}
+    after = manifest(spark, path)
+    assert after["report", str(D)] == before["report", str(D)] and ("report", str(NEXT_DAY)) not in after
+
+
+def test_builds_are_compared_by_column(spark):
+    columns = "k long, a string, b array<int>"
+    old = spark.createDataFrame([(1, "x", [1]), (2, None, [1, 2]), (3, "z", None), (4, "w", None)], columns)
+    new = spark.createDataFrame([(1, "X", [1]), (2, "y", [2, 1]), (3, None, None), (5, "v", None), (6, "u", None)], columns)
+    out = new_output_root(spark, "differences")
+    got = {tuple(r) for r in compare_builds(old, new, ["k"], out).collect()}
+    assert got == {("a", 1, 2, 0, 1, 1, 1), ("b", 1, 2, 2, 1, 0, 0)}
+    assert (3, "a", "emptied", "z", None) in {tuple(r) for r in spark.read.parquet(out).collect()}

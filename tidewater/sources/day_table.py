@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.sources.parted_table import Change, bucket, manifest, read_parts, replace_parts
 from tidewater.sources.sinks import stage
+from tidewater.sources.tables import values_table
 
 #: Buckets of the key index. A table keeps the number it was first written with.
 INDEX_BUCKETS = 64
@@ -71,7 +72,7 @@ def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col
         return rows.select(F.col(day).alias("date"), *[v.cast("long").alias(c) for v, c in zip(values, counts)])
 
     stored = [(dt.date.fromisoformat(name), p.rows) for (of, name), p in manifest(spark, table_path).items() if of == "rows" and name]
-    stored = spark.createDataFrame(stored, "day date, n long")
+    stored = values_table(spark, stored, "day date, n long")
     report = stage(
         part(stored, "day", F.col("n"), none, none, none)
         .unionByName(part(met, "_new", none, one - same, same, none))
@@ -87,3 +88,23 @@ def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col
         replace_parts(spark, table_path, [_of_days(rows, days, date_col),
                                           Change("index", placed.unionByName(left(index)), own, touched)])
     return report
+
+
+def delete_keys(gone: DataFrame, table_path: str, buckets: int = INDEX_BUCKETS) -> None:
+    """Delete all rows whose keys match a row of ``gone``, which has one or more of the key columns.
+
+    Only the days and index buckets that hold such rows are rewritten.
+    """
+    spark, on = gone.sparkSession, gone.columns
+    index = read_parts(spark, table_path, "index")
+    if index is None:
+        return
+    by_first_key = bucket(index.columns[0], buckets)
+    places = index.join(gone, on, "left_semi").select("day", by_first_key.alias("bucket")).distinct().collect()
+    if not places:
+        return
+    days, touched = {r["day"] for r in places}, {r["bucket"] for r in places}
+    left = lambda rows: rows.join(gone, on, "left_anti").select(*rows.columns)
+    rows = left(read_days(spark, table_path, days))
+    replace_parts(spark, table_path, [_of_days(rows, days, "date"),
+                                      Change("index", left(read_parts(spark, table_path, "index", touched)), by_first_key, touched)])
