@@ -3,10 +3,12 @@
 import hashlib
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.columns import like_any, row_hash, strip_pattern
+from tidewater.session import new_output_root
 from tidewater.sources.sinks import delete_where, upsert
-from tidewater.sources.tables import tag_sources, values_table
+from tidewater.sources.tables import read_sources, source_name, values_table
 
 
 def test_like_any_takes_square_brackets_literally(spark):
@@ -36,11 +38,18 @@ def test_upsert_replaces_by_key_null_safely_and_the_batch_wins(spark):
     assert got == [(0, "b", "new"), (1, "a", "old"), (3, "c", "old"), (4, "d", "new")]
 
 
-def test_tagged_sources_carry_their_origin(spark):
-    a = spark.createDataFrame([("p1",)], "obj string")
-    b = spark.createDataFrame([("p2",), ("p3",)], "obj string")
-    got = sorted(tuple(r) for r in tag_sources({("s1", "d1"): a, ("s2", "d2"): b}).collect())
-    assert got == [("p1", "s1", "d1"), ("p2", "s2", "d2"), ("p3", "s2", "d2")]
+def test_sources_carry_their_origin_unchanged(spark):
+    path = new_output_root(spark, "sources")
+    rows = [("007", "a/b=c", 1), ("2024-01-01", "", 2), ("S ", "é%", 3), ("s", "x" * 60, 4)]
+    df = spark.createDataFrame(rows, "server string, db string, n int")
+    named = df.withColumns({tag: source_name(F.col(tag)) for tag in ("server", "db")})
+    named.where("n < 3").write.partitionBy("server", "db").parquet(path)
+    named.where("n >= 3").withColumn("more", F.lit("y")).write.mode("append").partitionBy("server", "db").parquet(path)
+    read = read_sources(spark, path, T._parse_datatype_string("n int, more string"), ["server", "db"])
+    assert sorted(map(tuple, read.select("server", "db", "n", "more").collect())) == sorted((*r, "y" if r[2] > 2 else None) for r in rows)
+    some = read_sources(spark, path, T._parse_datatype_string("n int"), ["server", "db"], ["S ", "007", "none"])
+    assert sorted(r["n"] for r in some.collect()) == [1, 3]
+    assert "PartitionFilters: [server" in some._jdf.queryExecution().executedPlan().toString()
 
 
 def test_values_table_and_row_hash_skip_null_parts(spark):

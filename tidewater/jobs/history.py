@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tidewater.functions.columns import row_hash
-from tidewater.operators.merge import change_feed, merge_soft_delete, merge_stats
+from tidewater.operators.merge import change_counts, merge_soft_delete
 from tidewater.plans import history as h
 from tidewater.sources.sinks import read_versioned, stage, write_new_version
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, values_table
 
 SPEC = h.TrackedField()
 ALLOCATION_DATE = dt.date(2024, 3, 15)
@@ -117,6 +117,8 @@ def sync_intervals(source: DataFrame, table_path: str, run_ts: dt.datetime) -> t
     # staged in the shared checkpoint folder.
     merged = merge_soft_delete(target.drop("change") if "change" in target.columns else target,
                                stage(hashed(source)), INTERVAL_KEY, INTERVAL_PAYLOAD, run_ts)
-    path = write_new_version(merged, table_path)
-    written = spark.read.parquet(path)
-    return written, merge_stats(change_feed(written, INTERVAL_KEY))
+    # The changes are counted while the table is written; it is not read again for them.
+    seen = Observation()
+    path = write_new_version(merged.observe(seen, *change_counts()), table_path)
+    counts = seen.get
+    return spark.read.parquet(path), values_table(spark, [tuple(counts.values())], ", ".join(f"{c} long" for c in counts))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.plans import reconcile as rc
 from tidewater.session import new_output_root
-from tidewater.sources.sinks import append_rows, write_new_version
-from tidewater.sources.tables import read_table
+from tidewater.sources.sinks import append_rows, write_new_version, write_replace
+from tidewater.sources.tables import read_sources, read_table
 
 MASTER = "srv-m01"
 
@@ -96,3 +98,22 @@ def sync_audit_log(spark: SparkSession, root: str, outcomes: DataFrame, log_path
     log_path = log_path or f"{new_output_root(spark, 'replication_log')}/replication_log"
     append_rows(rows, log_path)
     return spark.read.parquet(log_path)
+
+
+CATALOG = T.StructType([T.StructField("schema_name", T.StringType()), T.StructField("obj", T.StringType()),
+                        T.StructField("obj_type", T.StringType()), T.StructField("modify_date", T.TimestampNTZType())])
+
+
+def collect_inventory(spark: SparkSession, sources: str, status: DataFrame, out: str) -> DataFrame:
+    """Gather the catalogs of all reachable servers into one inventory under ``out``.
+
+    ``sources`` holds a folder per server and database (see :func:`read_sources`). Servers
+    without a good probe in ``status`` are not read; they are listed in ``skipped_servers``.
+    """
+    tags = ["server", "db"]
+    # One row per server.
+    reachable = {r["target"] for r in status.where("ok").select("target").collect()}
+    found = read_sources(spark, sources, T.StructType([]), tags).select("server").distinct()
+    write_replace(found.where(~F.col("server").isin(reachable)), f"{out}/skipped_servers")
+    inventory = read_sources(spark, sources, CATALOG, tags, reachable)
+    return spark.read.parquet(write_replace(inventory.select(*tags, *CATALOG.names), f"{out}/inventory"))

@@ -16,10 +16,8 @@ _TOKEN = re.compile(r"\{\{(shop:)?(\w+)\}\}")
 _FEED_TABLE = re.compile(r"\bFROM (?:raw_)?(hits|visits)\b")
 
 
-def reference_sql(name: str) -> str:
-    """The SQL text that states what query ``name`` returns."""
-    text = (_HERE / f"{name}.sql").read_text()
-
+def filled_in(text: str) -> str:
+    """SQL text with its shared relations put in."""
     def relation(m: re.Match) -> str:
         sql = reference_sql(m.group(2)).rstrip().rstrip(";")
         return "(" + (_FEED_TABLE.sub(r"FROM shop_\1", sql) if m.group(1) else sql) + ")"
@@ -27,5 +25,10 @@ def reference_sql(name: str) -> str:
     return _TOKEN.sub(relation, text)
 
 
+def reference_sql(name: str) -> str:
+    """The SQL text that states what query ``name`` returns."""
+    return filled_in((_HERE / f"{name}.sql").read_text())
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,16 +21,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def tag_sources(frames: Mapping[tuple[str, str], DataFrame],
-                server_col: str = "server", db_col: str = "db") -> DataFrame:
-    """One relation over many per-database reads, each row tagged with its origin."""
-    out = None
-    for (server, db), df in frames.items():
-        tagged = df.withColumn(server_col, F.lit(server)).withColumn(db_col, F.lit(db))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("no sources given")
-    return out
+def source_name(origin: Column) -> Column:
+    """A folder name for the origin of a source, such as a server; any text can be read back from it."""
+    return F.concat(F.lit("x"), F.hex(F.encode(origin, "UTF-8")))
+
+
+def read_sources(spark: SparkSession, path: str, schema: T.StructType, tags: Sequence[str],
+                 only: Collection[str] | None = None) -> DataFrame:
+    """One scan over many sources, each row tagged with where it came from.
+
+    A source lies in a folder ``<tag>=<source_name>`` for each of ``tags``, without the tag
+    columns. A source that lacks a column of ``schema`` has NULL there. ``only`` picks origins
+    by the first tag; folders of others are not read.
+    """
+    declared = T.StructType([*schema.fields, *[T.StructField(tag, T.StringType()) for tag in tags]])
+    rows = spark.read.schema(declared).parquet(path)
+    if only is not None:
+        rows = rows.where(F.col(tags[0]).isin([f"x{name.encode().hex().upper()}" for name in only]))
+    return rows.withColumns({tag: F.decode(F.unhex(F.substring(tag, 2, 1 << 30)), "UTF-8") for tag in tags})
 
 
 def values_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
