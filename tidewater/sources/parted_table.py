@@ -69,7 +69,7 @@ def _write(spark: SparkSession, path: str, change: Change) -> dict[tuple[str, st
     if not found:
         return {}
     # Counting reads the files' footers only.
-    counts = spark.read.parquet(folder).groupBy(F.col("_part").cast("string").alias("_part")).count().collect()
+    counts = spark.read.schema(change.rows.schema).parquet(folder).groupBy(F.col("_part").cast("string").alias("_part")).count().collect()
     rows = {r["_part"]: r["count"] for r in counts}
     names = [name.partition("=")[2] for name in found]
     return {(change.table, name): Part(f"{folder}/_part={name}", rows[name]) for name in names}
