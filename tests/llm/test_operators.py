@@ -126,7 +126,9 @@ def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
 def test_vectors_that_repeat_an_id_are_linked_and_one_is_kept(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0), (4, [-1.0, 0.0], 0), (4, [-1.0, 0.0], 0)]
     got = sorted(map(tuple, vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()))
-    assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 1, 4, False), (4, 1, 4, True)]
+    assert [r[:4] for r in got] == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 1, 4, True), (4, 1, 4, True)]
+    # Rows 1 and 1 are of two components; rows 4 and 4 are of one.
+    assert [r[4] for r in got] == [True, True, False, False, False, True]
 
 
 def test_vectors_of_a_rare_length_are_linked(spark, monkeypatch):

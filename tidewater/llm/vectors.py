@@ -83,11 +83,11 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str = "vec_id",
                            vector_col: str = "embedding", label_col: str = "label", trees: int = TREES) -> DataFrame:
-    """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
+    """One row per vector: id, ``n_links``, ``component_id``, ``kept`` and ``first_row``.
 
     ``n_links`` counts the other vectors of the same label with a cosine of at least
-    ``similarity``; the component is the smallest id that links reach, and one row of it is
-    kept, also if ids repeat. Equal vectors are compared as one. A vector links with nothing if its id, label, one component or the
+    ``similarity``; the component is the smallest id that links reach. ``kept`` marks the
+    rows with that id, and ``first_row`` just one row of each component, also if ids repeat. Equal vectors are compared as one. A vector links with nothing if its id, label, one component or the
     vector itself is null, or if it is zero or not finite. Only vectors of one length are
     compared. An empty table gives an empty result.
     """
@@ -138,7 +138,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, id_col:
     return rows.select("id", "item", "row").join(known, "item", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("least.id", F.col("id").cast("long")).alias("component_id"),
-        F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("least.id") == F.col("id"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("first_row"))
 
 
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
