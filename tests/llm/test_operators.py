@@ -210,6 +210,16 @@ def test_quotes_lead_to_their_source(spark):
                    (1, 4): ("", None, 4, 0), (2, 1): ("other thread", None, 1, 0), (None, 0): ("", None, 0, 0)}
 
 
+def test_replies_find_the_latest_message_that_said_it(spark):
+    rows = [(1, 0, "ok"), (1, 1, "First.\nok"), (1, 2, "ok"), (1, 3, "> ok\nReply to the second ok"), (1, 4, "> First.\n> ok\nReply to both lines"),
+            # Two messages share turn 5 and quote different ones; neither finds the other.
+            (1, 5, "> Reply to both lines\nA"), (1, 5, "> First.\nB"), (1, 6, ">A\n> > Reply to both lines\nC"), (1, 7, "> B\nD")]
+    got = {r.body.split("\n")[0]: (r.reply_to, r.thread, r.depth, [tuple(q) for q in r.quotes]) for r in quotations.reply_ordered(
+        spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("row", F.lit("x"))).where("turn > 2").collect()}
+    assert got == {"Reply to the second ok": (2, 2, 1, [(1, 2)]), "Reply to both lines": (1, 1, 1, [(1, 1)]),
+                   "A": (4, 1, 2, [(1, 4)]), "B": (1, 1, 1, [(1, 1)]), "C": (5, 1, 3, [(1, 5), (2, 4)]), "D": (5, 1, 2, [(1, 5)])}
+
+
 def test_languages_and_toxicity_hold_on_unseen_rows(spark, sf001):
     docs = read_table(spark, sf001, "documents").select("doc_id", "lang")
     found = language.language_predictions(spark, sf001).where("held_out").join(docs, "doc_id")
