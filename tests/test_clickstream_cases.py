@@ -238,3 +238,19 @@ def test_a_price_counts_only_with_its_amount(spark):
     latest = spark.createDataFrame(rows, "order_price string").selectExpr("DATE'2024-01-02' AS date", "'eur' AS currency", "order_price")
     (row,) = rep.revenue_by_currency(latest).collect()
     assert (row.orders, str(row.revenue), row.skipped) == (1, "12.50", 3)
+
+
+def test_payload_keys_of_a_day(spark):
+    """Made-up payloads: a repeated key, empty values, another spelling, and text that is no object."""
+    raw = spark.createDataFrame([
+        ("main", D, '{"ym:pv:title": "", "ym:pv:title": "x", "ym:pv:link": 0}'),
+        ("main", D, '{"ym:pv:title": "x", "ym:pv:title": null, "ym:pv:Link": [], "": ""}'),
+        ("main", D, '{}'),
+        ("main", D, '{"ym:pv:title": "x"} tail'),
+        ("shop", D, None),
+    ], "feed string, meta_checkpoint date, data string")
+    rows = rep.payload_keys_daily(raw).collect()
+    assert {r.payloads for r in rows} == {3} and {r.feed for r in rows} == {"main"}
+    assert len(rows) == 24 and sum(r.known for r in rows) == 22
+    got = {r.key: (r.known, r.present, r.filled) for r in rows if r.present}
+    assert got == {"ym:pv:title": (True, 2, 1), "ym:pv:link": (True, 1, 1), "ym:pv:Link": (False, 1, 1), "": (False, 1, 0)}

@@ -203,3 +203,20 @@ def test_allocation_gaps_match_day_by_day_coverage(spark):
         if gap_start is not None:
             want.append((e, gap_start, end, (end - gap_start).days))
     assert got == sorted(want)
+
+
+def test_spells_of_a_value_run_over_midnight(spark):
+    at = lambda day, hour=0: dt.datetime(2024, 3, day, hour)
+    groups = spark.createDataFrame([(1, 7, at(1, 22)), (2, 7, at(2, 1)), (3, 7, at(4)), (4, 7, at(4, 6)), (5, 7, at(9)), (6, 7, at(10))],
+                                   "change_id long, entity_id long, changed_at timestamp_ntz")
+    items = spark.createDataFrame([
+        (1, 1, "open", None), (2, 2, "open", None),   # the same value again, a day later: one spell
+        (3, 3, None, "done"),                         # the description stands in for the value
+        (4, 4, "", "x"), (5, 5, None, None),          # empty and NULL are one value
+        (6, 6, "late", None),                         # at the end of the report: not counted
+    ], "item_id long, change_id long, new_value string, new_description string").selectExpr("*", "'custom' AS field_type", "'Status ' AS field_name")
+    hour = 3600
+    got = {
+        r.value: (r.spells, r.entities, r.open_spells, r.seconds, r.longest_seconds)
+        for r in h.field_value_durations(groups, items, at(10)).collect()}
+    assert got == {"open": (1, 1, 0, 50 * hour, 50 * hour), "done": (1, 1, 0, 6 * hour, 6 * hour), None: (1, 1, 1, 138 * hour, 138 * hour)}

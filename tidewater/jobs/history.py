@@ -15,6 +15,7 @@ from tidewater.sources.tables import read_table, values_table
 SPEC = h.TrackedField()
 ALLOCATION_DATE = dt.date(2024, 3, 15)
 FIELDS_AS_OF = dt.datetime(2024, 2, 1)
+DURATIONS_UNTIL = dt.datetime(2024, 4, 1)
 INTERVAL_KEY = ["entity_id", "value_id", "date_from"]
 INTERVAL_PAYLOAD = ["entity_key", "value_key", "date_to"]
 
@@ -92,6 +93,11 @@ def entity_fields_as_of(spark: SparkSession, root: str) -> DataFrame:
     return h.entity_fields_as_of(_t(spark, root, "change_groups"), _t(spark, root, "change_items"), FIELDS_AS_OF)
 
 
+def field_value_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time that entities spent in each value of each field, to find where work gets stuck."""
+    return h.field_value_durations(_t(spark, root, "change_groups"), _t(spark, root, "change_items"), DURATIONS_UNTIL)
+
+
 def work_item_edits_monthly(spark: SparkSession, root: str) -> DataFrame:
     return h.work_item_edits_monthly(_t(spark, root, "entities"), _t(spark, root, "change_groups"),
                                      history_intervals(spark, root), SPEC)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
+from tidewater.plans import hit_reports as rep
 from tidewater.plans import journeys
 from tidewater.session import new_output_root
 from tidewater.sources.sinks import write_replace
@@ -74,6 +75,12 @@ def client_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
     return journeys.weekly_retention(reduce(DataFrame.unionByName, latest))
 
 
+def payload_key_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Which keys the payloads of each feed carry per load day, to notice a changed export."""
+    raw = [feed_tables(spark, root, feed)[0].withColumn("feed", F.lit(feed)) for feed in FEEDS]
+    return rep.payload_keys_daily(reduce(DataFrame.unionByName, raw))
+
+
 def visit_mart_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The visit mart of both feeds, written under ``out`` in place of an earlier one."""
     out = out or new_output_root(spark, "visit_mart")

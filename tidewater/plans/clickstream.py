@@ -97,9 +97,9 @@ def _end_mark(data: Column) -> Column:
     return F.xxhash64(data).cast("string")
 
 
-def _parsed(data: Column) -> Column:
+def _parsed(data: Column, kind: T.DataType) -> Column:
     """The payload and an end mark as an array; it has just these two if the payload is one object."""
-    return F.from_json(F.concat(F.lit("["), data, F.lit(f',{{"{END_KEY}":"'), _end_mark(data), F.lit('"}]')), T.ArrayType(payload_schema()),
+    return F.from_json(F.concat(F.lit("["), data, F.lit(f',{{"{END_KEY}":"'), _end_mark(data), F.lit('"}]')), T.ArrayType(kind),
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
@@ -107,6 +107,16 @@ def _field(p: Column, key: str) -> Column:
     return p.getField(KEY_PREFIX + key)
 
 
+def parse_payloads(raw: DataFrame, kind: T.DataType) -> DataFrame:
+    """Attach ``_p``, the payload as ``kind`` (a struct or map of strings), NULL unless it is one JSON object."""
+    # The parse sits in a one-element generator so that the optimizer cannot copy the
+    # parser into every filter and projection that reads a field: each payload is
+    # parsed exactly once.
+    parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data"), kind))).alias("_all"))
+    ended = (F.size("_all") == 2) & (F.get("_all", F.lit(1))[END_KEY] == _end_mark(F.col("data")))
+    return parsed.withColumn("_p", F.when(ended, F.get("_all", F.lit(0)))).drop("_all")
+
+
 def check_payloads(raw: DataFrame) -> DataFrame:
     """Parse every payload once and attach ``_p`` (the struct) and ``reason``.
 
@@ -128,13 +138,7 @@ def check_payloads(raw: DataFrame) -> DataFrame:
     reason = (F.when(bad_json, F.lit("bad_json"))
               .when(missing, F.lit("missing_key"))
               .when(bad_value, F.lit("bad_value")))
-    # The parse sits in a one-element generator so that the optimizer cannot copy the
-    # parser into every filter and projection that reads a field: each payload is
-    # parsed exactly once.
-    parsed = raw.select("*", F.explode(F.array(_parsed(F.col("data")))).alias("_all"))
-    ended = (F.size("_all") == 2) & (F.get("_all", F.lit(1)).getField(END_KEY) == _end_mark(F.col("data")))
-    one = F.when(ended, F.get("_all", F.lit(0)))
-    return parsed.withColumn("_p", one).drop("_all").withColumn("reason", reason)
+    return parse_payloads(raw, payload_schema()).withColumn("reason", reason)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import year_end
+from tidewater.functions.columns import nullif_empty, seconds_crossed, year_end
 
 SIDE_CHARS = 32
 
@@ -289,6 +289,44 @@ def entity_fields_as_of(groups: DataFrame, items: DataFrame, as_of: dt.datetime)
                     F.col("_last").isNotNull().alias("changed_before")))
 
 
+def field_value_durations(groups: DataFrame, items: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """How long entities stay in each value of each field, up to ``as_of``.
+
+    A spell starts at a field's first change and at each change to another value, and ends
+    where the next one starts, or at ``as_of``. An empty value counts as NULL.
+
+    Changes are ordered within a day. Only one row per field and day is then carried over
+    midnight, so an entity with a large share of the log is spread over its days.
+    """
+    field, change = ["entity_id", "field_type", "field"], F.struct("changed_at", "item_id", "value")
+    in_day = Window.partitionBy(*field, "_day").orderBy("changed_at", "item_id", "value")
+    rows = (items.join(groups.select("change_id", "entity_id", "changed_at").where(F.col("changed_at") < F.lit(as_of)), "change_id")
+            .select("entity_id", "field_type", _fold(F.col("field_name")).alias("field"), "changed_at", "item_id",
+                    nullif_empty(F.coalesce("new_value", "new_description")).alias("value"))
+            .withColumn("_day", F.to_date("changed_at"))
+            .withColumn("_before", F.lag(F.struct("value")).over(in_day))
+            .withColumn("_changes", F.col("_before").isNotNull() & ~F.col("_before.value").eqNullSafe(F.col("value"))))
+    days = rows.groupBy(*field, "_day").agg(F.min(change).alias("_first"), F.max(change).alias("_last"),
+                                            F.min(F.when(F.col("_changes"), F.col("changed_at"))).alias("_turn"))
+    over_days = Window.partitionBy(*field).orderBy("_day")
+    back_over_days = Window.partitionBy(*field).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.lag("_last").over(over_days)
+    days = (days.withColumn("_opens", held.isNull() | ~held["value"].eqNullSafe(F.col("_first.value")))
+            .withColumn("_start", F.when(F.col("_opens"), F.col("_first.changed_at")).otherwise(F.col("_turn")))
+            .withColumn("_later", F.last("_start", ignorenulls=True).over(back_over_days))
+            .select(*field, "_day", "_opens", "_later"))
+    spells = (rows.join(days, [*field, "_day"]).where(F.col("_changes") | (F.col("_before").isNull() & F.col("_opens")))
+              .withColumn("_end", F.coalesce(F.lead("changed_at").over(in_day), "_later"))
+              .withColumn("_seconds", seconds_crossed("changed_at", F.coalesce("_end", F.lit(as_of)))))
+    # Entities are counted in two steps, so a common value is never gathered in one task.
+    return (spells.groupBy("field_type", "field", "value", "entity_id")
+            .agg(F.count(F.lit(1)).alias("spells"), F.count_if(F.col("_end").isNull()).alias("open_spells"),
+                 F.sum("_seconds").alias("seconds"), F.max("_seconds").alias("longest_seconds"))
+            .groupBy("field_type", "field", "value")
+            .agg(F.sum("spells").alias("spells"), F.count("entity_id").alias("entities"), F.sum("open_spells").alias("open_spells"),
+                 F.sum("seconds").alias("seconds"), F.max("longest_seconds").alias("longest_seconds")))
+
+
 def work_item_edits_monthly(entities: DataFrame, groups: DataFrame, intervals: DataFrame,
                             spec: TrackedField = TrackedField()) -> DataFrame:
     """Edits per month, charged to the work item that the edited entity had on that day.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import seconds_crossed
-from tidewater.plans.clickstream import HIT_KEY, WATCH_ID_TYPE
+from tidewater.plans.clickstream import HIT_KEY, KEY_PREFIX, PAYLOAD_KEYS, WATCH_ID_TYPE, parse_payloads
 
 
 def hit_type_daily_counts(latest: DataFrame) -> DataFrame:
@@ -272,3 +272,32 @@ def visit_hit_coverage(visits: DataFrame, links: DataFrame, valid_watch_ids: Dat
 
 def distinct_watch_ids(decoded: DataFrame) -> DataFrame:
     return decoded.select(F.col("watch_id").cast(WATCH_ID_TYPE)).distinct()
+
+
+def _last_of_each_key(payload: Column) -> Column:
+    """Entries of a map whose keys may repeat, as JSON objects allow; the last value counts."""
+    keys, entries = F.map_keys(payload), F.map_entries(payload)
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+
+
+def payload_keys_daily(raw: DataFrame, feed_col: str = "feed") -> DataFrame:
+    """How many payloads of each load day carry each top-level key, and carry it filled.
+
+    Every key that the decoder reads has a row, also on a day that lacks it, so a key that
+    vanishes shows as 0. Any other key shows on the days that have it. Keys compare exactly.
+    """
+    day, known = [feed_col, "meta_checkpoint"], [KEY_PREFIX + k for k, _ in PAYLOAD_KEYS]
+    payloads = (parse_payloads(raw.select(*day, "data"), T.MapType(T.StringType(), T.StringType()))
+                .where(F.col("_p").isNotNull()))
+    # The entry without a key stands for the payload itself, so one pass counts both.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    counts = (payloads.select(*day, F.inline(F.concat(whole, _last_of_each_key(F.col("_p")))))
+              .groupBy(*day, "key").agg(F.count(F.lit(1)).alias("present"), F.count_if(F.col("value") != "").alias("filled")))
+    of_day = F.max(F.when(F.col("key").isNull(), F.col("present"))).over(Window.partitionBy(*day))
+    none = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(0).cast("long").alias("present"), F.lit(0).cast("long").alias("filled")) for k in known])
+    found = F.array(F.struct("key", "present", "filled"))
+    return (counts.withColumn("payloads", of_day)
+            .select(*day, "payloads", F.inline(F.when(F.col("key").isNull(), none).otherwise(found)))
+            .groupBy(*day, "key", F.col("key").isin(known).alias("known"), "payloads")
+            .agg(F.sum("present").alias("present"), F.sum("filled").alias("filled")))
