@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: A prime below 2 ** 31, so that a product of two remainders fits 64 bits.
+_PRIME = (1 << 31) - 1
+_BASES = (1_289_706_101, 716_353_429)
 BYTE_VALUES = np.random.Generator(np.random.PCG64(20240101)).integers(1, 1 << 63, 256, dtype=np.int64).astype(U64)
 
 #: Bytes that belong to words: digits, letters and every byte of a non-ASCII character.
@@ -29,13 +30,19 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder: 2 ** 31 leaves 1."""
+    return (x & U64(_PRIME)) + (x >> U64(31))
+
+
 def _table(base: int, size: int) -> np.ndarray:
-    """``base ** 0 .. base ** (size - 1)`` modulo 2 ** 64, kept for the next batch."""
+    """Remainders of ``base ** 0 .. base ** (size - 1)``, kept for the next batch."""
     have = _powers.get(base)
     if have is None or len(have) < size:
-        steps = np.full(max(size, 1 << 16), base, U64)
-        steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
+        have = np.ones(1, U64)
+        while len(have) < max(size, 1 << 16):
+            have = np.concatenate([have, have * U64(pow(base, len(have), _PRIME)) % U64(_PRIME)])
+        _powers[base] = have
     return have[:size]
 
 
@@ -56,15 +63,32 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHash:
-    """Hashes of arbitrary spans of a sequence: equal spans, equal hashes."""
+    """Hashes of arbitrary spans of a sequence: equal spans, equal hashes.
+
+    Two polynomial hashes modulo a prime make up the 62 bits. Modulo a power of two, some
+    different texts would share a hash whatever the base.
+    """
 
     def __init__(self, values: np.ndarray):
-        self.prefix = np.zeros(len(values) + 1, U64)
-        np.cumsum(values * _table(_BASE, len(values)), out=self.prefix[1:])
-        self.back = _table(_BASE_INVERSE, len(values) + 1)
+        self.lanes = [(np.zeros(len(values) + 1, U64), _table(pow(base, -1, _PRIME), len(values) + 1)) for base in _BASES]
+        powers = [_table(base, len(values)) for base in _BASES]
+        for at in range(0, len(values), 1 << 14):  # blocks that stay in the processor's cache
+            block = values[at:at + (1 << 14)]
+            halves = block & U64(_PRIME), block * U64(0x9E3779B97F4A7C15) >> U64(33)
+            for (prefix, _), power, half in zip(self.lanes, powers, halves):
+                half *= power[at:at + len(half)]
+                sums = prefix[at + 1:at + 1 + len(half)]
+                np.cumsum(_folded(half), out=sums)
+                sums += prefix[at]
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.prefix[end] - self.prefix[start]) * self.back[start]
+        high, low = (self._remainder(prefix[end] - prefix[start], back[start]) for prefix, back in self.lanes)
+        return high << U64(31) | low
+
+    @staticmethod
+    def _remainder(total: np.ndarray, back: np.ndarray) -> np.ndarray:
+        x = _folded(_folded(_folded(_folded(total)) * back))
+        return _folded(x + U64(1)) - U64(1)  # the prime itself leaves 0
 
 
 def span_hash_of_bytes(data: np.ndarray) -> SpanHash:
