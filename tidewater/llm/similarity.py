@@ -210,20 +210,33 @@ def near_duplicate_texts(documents: DataFrame, id_col: str = "doc_id", text_col:
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def keep_first_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     similarity: float = SIMILARITY, missed: float = MISSED) -> DataFrame:
-    """``documents`` with exactly one row of each class of near duplicates: one with its smallest id.
+def split_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      similarity: float = SIMILARITY, missed: float = MISSED) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`keep_first_texts` keeps, and the near copies that it drops.
 
-    Rows that link with nothing all stay, also if they share an id with others.
+    The copies have a further column ``original_key``, the ``xxhash64`` of the text that is
+    kept for them. Rows that repeat both id and text of a kept one are in neither.
     """
     keyed = documents.withColumn("_item", _text_item(id_col, text_col))
     rows = keyed.select(F.col(id_col).alias("id"), F.col("_item").alias("item"), F.col(text_col).alias("text"))
     linked = staged(_text_classes(rows, similarity, missed).where("n_links > 0").select(
-        F.col("item").alias("_item"), F.col("first.id").alias("_id"), (F.col("first.item") == F.col("item")).alias("_first")), "near-duplicates")
+        F.col("item").alias("_item"), F.col("first.id").alias("_id"), F.col("first.item").alias("_original")), "near-duplicates")
     linked = broadcast_if_small(linked)
+    is_first = (F.col("_item") == F.col("_original")) & (F.col(id_col).cast("long") == F.col("_id"))
     alone = keyed.join(linked, "_item", "left_anti")
-    firsts = keyed.join(linked.where("_first"), "_item").where(F.col(id_col).cast("long") == F.col("_id")).dropDuplicates(["_item"])
-    return alone.select(*documents.columns).unionByName(firsts.select(*documents.columns))
+    firsts = keyed.join(linked.where("_item = _original"), "_item").where(is_first).dropDuplicates(["_item"])
+    copies = keyed.join(linked, "_item").where(~is_first)
+    return (alone.select(*documents.columns).unionByName(firsts.select(*documents.columns)),
+            copies.select(*documents.columns, F.col("_original").alias("original_key")))
+
+
+def keep_first_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     similarity: float = SIMILARITY, missed: float = MISSED) -> DataFrame:
+    """``documents`` with exactly one row of each class of near duplicates: one with its smallest id.
+
+    Rows that link with nothing all stay, also if they share an id with others.
+    """
+    return split_near_copies(documents, id_col, text_col, similarity, missed)[0]
 
 
 def text_links(spark: SparkSession, sf_dir: str) -> DataFrame:
