@@ -3,12 +3,15 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.compare import rows_of_spark
 from tests.test_clickstream_cases import D, T, payload, raw
-from tidewater.jobs.incremental import hit_load_days, hits_mart_replay, late_hit_backfill, run_batch
+from tidewater.jobs.incremental import hit_load_days, hits_mart_replay, late_hit_backfill, load_days, run_batch
 from tidewater.jobs.upkeep import erase_clients, refresh_daily_report, store_feed
 from tidewater.plans import clickstream as cs
 from tidewater.plans.compare import compare_builds
+from tidewater.plans.incremental import replay_runs, summed_loads
 from tidewater.session import new_output_root
 from tidewater.sources.day_table import read_days, upsert_days
 from tidewater.sources.parted_table import manifest, read_parts
@@ -94,6 +97,30 @@ def test_replay_of_a_few_days_leaves_the_full_mart(spark):
     assert got == want
 
 
+def test_replay_takes_each_hit_once_however_often_it_is_read_again(spark):
+    day = lambda n: T + dt.timedelta(days=n)
+    # Every day brings a hit dated on the first day, so its run looks back over all visits.
+    hits = loads(spark, *[(payload(str(n)), day(n)) for n in range(6)])
+    visits = visit_rows(spark, *[(n, [n], day(n)) for n in range(6)])
+    decoded = cs.decode_hits(hits, keep_payload=True).withColumn("load_day", F.to_date("meta_timestamp"))
+    runs = replay_runs(decoded, visits, summed_loads(hits, decoded), load_days(hits, visits))
+    assert sorted((int(r["watch_id"]), r["_run"]) for r in runs.collect()) == [(n, day(n).date()) for n in range(6)]
+
+
+def test_replay_keeps_what_the_last_run_read(spark):
+    day = lambda n: T + dt.timedelta(days=n)
+    at = lambda title, watch, checkpoint, loaded: (payload(watch, title=title), day(checkpoint).date(), day(loaded))
+    # The run after day 3 re-reads from checkpoint 2 on: the first versions of hits 1 and 2, not the
+    # later ones. The visit of day 4 lists hit 2, whose versions are then all read again.
+    hits = spark.createDataFrame([at("x", "9", 0, 0), at("old", "1", 2, 1), at("old", "2", 2, 1), at("new", "1", 1, 2), at("new", "2", 1, 2),
+                                  at("y", "8", 2, 3)], cs.RAW_HITS_SCHEMA)
+    root = new_output_root(spark, "tables")
+    hits.write.parquet(f"{root}/raw_hits.parquet")
+    visit_rows(spark, (10, [2], day(4))).write.parquet(f"{root}/visits.parquet")
+    got = {int(r["watch_id"]): (r["title"], r["visit_id"]) for r in hits_mart_replay(spark, root).collect()}
+    assert got == {9: ("x", None), 1: ("old", None), 2: ("new", 10), 8: ("y", None)}
+
+
 def test_erased_clients_leave_hits_mart_and_visits(spark):
     odd = "a, b: c"  # an id with blanks and marks
     hits = raw(spark, [(payload("1", client="gone"), T), (payload("2", client="gone"), T), (payload("2", client="kept"), T),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,44 +115,29 @@ def load_days(raw: DataFrame, visits: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect()]
 
 
-def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = None,
-                     parallel_runs: int = 8) -> DataFrame:
+def hits_mart_replay(spark: SparkSession, root: str, mart_path: str | None = None) -> DataFrame:
     """Replay the incremental load once per load day, oldest first, and return the final mart.
 
     Each run sees only rows loaded by the end of its day, and its changed rows are
     that day's loads; a day with only visit loads repairs hits instead of reloading.
-    A run's rows depend on the log and the visits only, never on the mart, so each
-    day appends just its own rows to a staged table, and the upserts of all days are
-    folded into the mart in one pass at the end: each day costs its batch, not a
-    rewrite of the mart.
+    A run's rows depend on the log and the visits only, never on the mart, so the
+    upserts of all days are folded into the mart in one pass. Rows that a later day
+    replaces are left out ahead of it: the cost follows the log, not the number of days.
     """
     raw = _raw(spark, root)
     visits = read_table(spark, root, "visits")
-    out = new_output_root(spark, "hits_mart_replay")
-    mart_path = mart_path or f"{out}/hits_mart"
-    # Every payload is decoded once into a table kept by load day, so that each run reads
-    # only the days it needs.
-    hits = cs.decode_hits(raw, OPTIONS.pageview_rule, keep_payload=True).withColumn("load_day", F.to_date("meta_timestamp"))
-    write_replace(hits.hint("rebalance", "load_day"), f"{out}/hits", ["load_day"])
-    hits = spark.read.schema(hits.schema).parquet(f"{out}/hits")
-    log = inc.LoadLog(hits, hits.select("watch_id", "load_day"), inc.summed_loads(raw, hits))
-    runs_path = f"{out}/runs"
     days = load_days(raw, visits)
-
-    def one_run(run: int, day: dt.date) -> None:
-        # Each run writes its own folder, so runs can be written at the same time.
-        inc.batch_of_day(log, visits, day).write.parquet(f"{runs_path}/run={run}")
-
-    # The runs are independent, so several are submitted at once; each is a Spark job
-    # of its own and the scheduler shares the cluster between them.
-    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
-        for done in [pool.submit(one_run, run, day) for run, day in enumerate(days)]:
-            done.result()
     if not days:
         return cs.full_mart(raw.limit(0), visits.limit(0))
-    runs = spark.read.parquet(runs_path).withColumnRenamed("run", "_run")
+    out = new_output_root(spark, "hits_mart_replay")
+    # Payloads are decoded again for the mart: that costs less than to store them decoded.
+    hits = cs.decode_hits(raw, OPTIONS.pageview_rule, keep_payload=True).withColumn("load_day", F.to_date("meta_timestamp"))
+    keys = hits.select(*inc.REPLAY_KEYS, "date")
+    write_replace(keys, f"{out}/keys")
+    keys = spark.read.schema(keys.schema).parquet(f"{out}/keys")
+    runs = inc.replay_runs(hits, visits, inc.summed_loads(raw, keys), days, OPTIONS, keys)
     # Every run leaves its hits with the visit that is right by then, so the visits of the
     # whole feed decide in the end.
     visit_ids = cs.visit_of_hit(cs.visit_hit_links(visits), OPTIONS.feed)
-    path = write_new_version(cs.attach_visits(inc.fold_runs(runs), visit_ids, OPTIONS.process_code), mart_path)
+    path = write_new_version(cs.attach_visits(inc.fold_runs(runs), visit_ids, OPTIONS.process_code), mart_path or f"{out}/hits_mart")
     return spark.read.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream as cs
-from tidewater.sources.sinks import stage
+from tidewater.sources.sinks import broadcast_if_small, stage
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -100,15 +100,13 @@ def first_load(links: DataFrame) -> dt.date | None:
     return links.agg(F.min("date")).first()[0]
 
 
-def load_days_of(hit_days: DataFrame, missing: DataFrame, since: dt.date, until: dt.date | None = None) -> list[dt.date]:
-    """Load days from ``since`` to ``until`` that hold a missing hit.
+def load_days_of(hit_days: DataFrame, missing: DataFrame, since: dt.date) -> list[dt.date]:
+    """Load days from ``since`` on that hold a missing hit.
 
     ``hit_days`` has a ``watch_id`` and its ``load_day`` per loaded row. The result has one
     entry per day.
     """
     near = hit_days.where(F.col("load_day") >= F.lit(since))
-    if until is not None:
-        near = near.where(F.col("load_day") <= F.lit(until))
     return [r[0] for r in near.join(missing, "watch_id", "left_semi").select("load_day").distinct().collect()]
 
 
@@ -154,53 +152,99 @@ def incremental_batch(raw: DataFrame, visits: DataFrame, raw_changed: Column, vi
     return cs.latest_version(hits).drop("data"), {"bound": bound, "first_date": first_date, **gate.asDict()}
 
 
-@dataclass(frozen=True)
-class LoadLog:
-    """A decoded hit log kept by load day, for runs that each see a few days of it.
-
-    ``hits`` are decoded rows with their payload and ``load_day``, which is also how their
-    files are kept; ``hit_days`` has the ``watch_id`` and ``load_day`` of each. ``loads`` sums
-    up the log: one row per load day and checkpoint with its first load time and hit date.
-    """
-    hits: DataFrame
-    hit_days: DataFrame
-    loads: list[Row]
-
-
 def summed_loads(raw: DataFrame, hits: DataFrame) -> list[Row]:
-    """The ``loads`` of a :class:`LoadLog`; as many rows as there are load days and checkpoints."""
+    """A log summed up: one row per load day and checkpoint with its first load time and hit date."""
     by = [F.to_date("meta_timestamp").alias("load_day"), "meta_checkpoint"]
     return (raw.groupBy(*by).agg(F.min("meta_timestamp").alias("first_load"))
             .join(hits.groupBy(*by).agg(F.min("date").alias("first_date")), ["load_day", "meta_checkpoint"], "left").collect())
 
 
-def batch_of_day(log: LoadLog, visits: DataFrame, day: dt.date, options: BatchOptions = BatchOptions()) -> DataFrame:
-    """Decoded hits of the run that follows the loads of ``day``, as the log stood by then.
+#: What a replay needs to know of a hit row to find the runs that re-read it.
+REPLAY_KEYS = [*cs.HIT_KEY, "load_day", "meta_checkpoint", "meta_timestamp"]
 
-    The same steps as :func:`incremental_batch`, but every bound comes from ``log.loads``,
-    and only load days that the run needs are read. Where the day brought visits alone,
-    the hits they list are re-read.
+
+@dataclass(frozen=True)
+class Run:
+    """Bounds of the run that follows the loads of ``day``, as :func:`incremental_batch` finds them.
+
+    The run re-reads rows from checkpoint ``bound`` on, none if the day brought visits alone.
+    With ``backfills`` it also re-reads older hits that its visits list.
     """
-    start = dt.datetime.combine(day, dt.time())
-    visits = visits.where(F.col("meta_timestamp") < F.lit(start + dt.timedelta(days=1)))
-    so_far = [r for r in log.loads if r["load_day"] <= day]
+    day: dt.date
+    bound: dt.date | None
+    first_date: dt.date | None
+    backfills: bool
+
+
+def run_after(day: dt.date, loads: list[Row]) -> Run:
+    """The run that follows the loads of ``day``; ``loads`` is the log's :func:`summed_loads`."""
+    so_far = [r for r in loads if r["load_day"] <= day]
     bound = min((r["meta_checkpoint"] for r in so_far if r["load_day"] == day), default=None)
     own = [r for r in so_far if bound is not None and r["meta_checkpoint"] >= bound]
-    of_days = lambda days: log.hits.where(F.col("load_day").isin(sorted(set(days)))).drop("load_day")
-    batch = of_days(r["load_day"] for r in own)
-    if own:
-        batch = batch.where(F.col("meta_checkpoint") >= F.lit(bound))
-        if min(r["first_load"] for r in own) == min(r["first_load"] for r in so_far):
-            return cs.latest_version(batch).drop("data")
-    first_date = min((r["first_date"] for r in own if r["first_date"]), default=None)
-    links = stage(cs.visit_hit_links(select_visits(visits, first_date, F.col("meta_timestamp") >= F.lit(start),
-                                                   options.feed, options.lookback_days)))
-    first_visit = first_load(links)
-    if first_visit is None:
-        return cs.latest_version(batch).drop("data")
-    missing = stage(missing_hits(batch, links))
-    older = of_days(load_days_of(log.hit_days, missing, first_visit, day)).join(missing, "watch_id", "left_semi")
-    return cs.latest_version(batch.unionByName(older)).drop("data")
+    whole = bool(own) and min(r["first_load"] for r in own) == min(r["first_load"] for r in so_far)
+    return Run(day, bound, min((r["first_date"] for r in own if r["first_date"]), default=None), not whole)
+
+
+def _days_listing(visits: DataFrame, runs: DataFrame, options: BatchOptions) -> DataFrame:
+    """(``watch_id``, ``day``): the hits that the visits selected by each backfilling run list."""
+    loaded = F.to_date("meta_timestamp")
+    recent = F.coalesce(F.col("date") >= F.date_sub("first_date", options.lookback_days), F.lit(False))
+    selected = visits.where(F.col("meta_subproc_code") == F.lit(options.feed)).join(
+        F.broadcast(runs.where("backfills")), (loaded <= F.col("day")) & (recent | (loaded == F.col("day"))))
+    return cs.visit_hit_links(selected, per=("day",)).select("watch_id", "day").distinct()
+
+
+def backfilled_again(hits: DataFrame, visits: DataFrame, runs: list[Run], options: BatchOptions = BatchOptions()) -> DataFrame:
+    """Keys of hits that a backfill brings back to their newest version, with the ``_run`` that does it.
+
+    ``hits`` are the key, load day, load time and checkpoint of decoded rows with the day of the last run (``_run``) that re-reads each by its
+    checkpoint. That leaves a hit behind its newest version only if a later run re-read an
+    older one alone. A backfill reads all versions, so any later one mends the hit; for
+    all other hits a backfill changes nothing, and they are not looked up.
+    """
+    spark = hits.sparkSession
+    newest = F.max(F.struct("meta_timestamp", F.datediff(F.lit(EPOCH), "_run").alias("before")))
+    behind = stage(hits.groupBy(*cs.HIT_KEY).agg(F.max("_run").alias("last"), newest.alias("newest"))
+                   .where(F.col("newest.before") > F.datediff(F.lit(EPOCH), "last"))
+                   .select(*cs.HIT_KEY, "last", F.to_date("newest.meta_timestamp").alias("loaded")))
+    ids = behind.select("watch_id").distinct()
+    table = spark.createDataFrame([(r.day, r.bound, r.first_date, r.backfills) for r in runs],
+                                  "day date, bound date, first_date date, backfills boolean")
+    listed = _days_listing(cs.visits_listing(visits, ids), table, options)
+    # A run does not look for hits that its batch holds, be it from another client.
+    held = (hits.join(ids, "watch_id", "left_semi").select("watch_id", "load_day", "meta_checkpoint").distinct()
+            .join(F.broadcast(table), (F.col("load_day") <= F.col("day")) & (F.col("meta_checkpoint") >= F.col("bound"))))
+    found = stage(behind.join(listed, "watch_id").where("day > last").join(held.select("watch_id", "day"), ["watch_id", "day"], "left_anti"))
+    # Nor for rows loaded before the first of its visits.
+    since = []
+    for run in (r for r in runs if r.day in {d["day"] for d in found.select("day").distinct().collect()}):
+        start = dt.datetime.combine(run.day, dt.time())
+        seen = visits.where(F.col("meta_timestamp") < F.lit(start + dt.timedelta(days=1)))
+        chosen = select_visits(seen, run.first_date, F.col("meta_timestamp") >= F.lit(start), options.feed, options.lookback_days)
+        since.append((run.day, first_load(cs.visit_hit_links(chosen))))
+    return stage(found.join(F.broadcast(spark.createDataFrame(since, "day date, since date")), "day").where("loaded >= since")
+                 .groupBy(*cs.HIT_KEY).agg(F.max("day").alias("_run")))
+
+
+def replay_runs(hits: DataFrame, visits: DataFrame, loads: list[Row], days: list[dt.date],
+                options: BatchOptions = BatchOptions(), keys: DataFrame | None = None) -> DataFrame:
+    """Hits that one run after each of ``days`` would upsert, less those that a later run replaces.
+
+    ``hits`` is the decoded log with its payload and ``load_day``. The result has the day of
+    the run in ``_run``. Which runs read a row again follows from its load day and
+    checkpoint, so each row is taken once, by the last of them, however often it is re-read.
+    ``keys`` are the same rows with ``REPLAY_KEYS`` alone, where they are stored for a quick read.
+    """
+    runs = [run_after(day, loads) for day in days]
+    last = [(r["load_day"], r["meta_checkpoint"],
+             max(run.day for run in runs if run.bound and run.day >= r["load_day"] and r["meta_checkpoint"] >= run.bound)) for r in loads]
+    last = hits.sparkSession.createDataFrame(last, "load_day date, meta_checkpoint date, _run date")
+    by_last_run = lambda rows: rows.join(F.broadcast(last), ["load_day", "meta_checkpoint"]).select(*rows.columns, "_run")
+    read = by_last_run(hits)
+    mended = backfilled_again(by_last_run((hits if keys is None else keys).select(*REPLAY_KEYS)), visits, runs, options)
+    if not mended.isEmpty():
+        read = read.unionByName(hits.join(broadcast_if_small(mended), cs.HIT_KEY).select(*read.columns))
+    return cs.latest_version(read, per=("_run",)).drop("data", "load_day")
 
 
 def fold_runs(runs: DataFrame, run_col: str = "_run") -> DataFrame:
