@@ -46,6 +46,24 @@ def test_stream_in_batches_with_restart_equals_full_load(spark, data_root):
     assert got == want
 
 
+def test_rows_of_one_large_file_are_dealt_out(spark, data_root, monkeypatch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "raw_hits").coalesce(1).withColumn("_kind", F.lit("hit"))
+    visits = spark.createDataFrame([], cs.VISITS_SCHEMA).withColumn("_kind", F.lit("visit"))
+    tasks, decode = [], cs.decode_hits
+
+    def counted(rows, **options):
+        tasks.append(rows.select(F.spark_partition_id().alias("task")).distinct().count())
+        return decode(rows, **options)
+
+    monkeypatch.setattr(stream.cs, "decode_hits", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream.process_batch(raw.unionByName(visits, allowMissingColumns=True).coalesce(1), 0, tempfile.mkdtemp(prefix="tidewater-dealt-"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks == [4]
+
+
 def test_replaying_a_batch_is_harmless(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="tidewater-replay-")

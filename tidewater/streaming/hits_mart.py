@@ -43,13 +43,14 @@ def process_batch(batch: DataFrame, batch_id: int, state_root: str, feed: str =
     def buckets_of(rows: DataFrame, key: str) -> set[str]:
         return {r[0] for r in rows.where(F.col(key).isNotNull()).select(bucket(key, buckets)).distinct().collect()}
 
-    batch = batch.persist()
-    kept = [batch]
+    kept = []
     try:
         # Decoded once for the length of the batch: its ids pick the buckets before its rows fill them.
-        incoming = cs.decode_hits(batch.where(F.col("_kind") == "hit").select(*_HIT_COLS), keep_payload=True).persist()
+        # A landed file may be large and unpacks to many times its size, so its rows are dealt out first.
+        incoming = cs.decode_hits(batch.where(F.col("_kind") == "hit").select(*_HIT_COLS).hint("rebalance"), keep_payload=True).persist()
         kept.append(incoming)
-        new_visits = batch.where(F.col("_kind") == "visit").select(*_VISIT_COLS)
+        new_visits = batch.where(F.col("_kind") == "visit").select(*_VISIT_COLS).hint("rebalance").persist()
+        kept.append(new_visits)
 
         # Latest row(s) of the visits that share a bucket with a new one.
         visit_parts = buckets_of(new_visits, "visit_id")
