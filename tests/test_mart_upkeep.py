@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from tests.test_clickstream_cases import D, T, payload, raw
 from tidewater.jobs.incremental import hit_load_days, hits_mart_replay, late_hit_backfill, load_days, run_batch
+from tidewater.jobs import upkeep
 from tidewater.jobs.upkeep import erase_clients, refresh_daily_report, store_feed
 from tidewater.plans import clickstream as cs
 from tidewater.plans.compare import compare_builds
@@ -144,6 +145,21 @@ def test_erased_clients_leave_hits_mart_and_visits(spark):
     assert all(after[table, late] == before[table, late] for table in ("hits", "visits"))
 
 
+def test_erasure_rewrites_hits_without_a_shuffle(spark, monkeypatch):
+    out = new_output_root(spark, "erased")
+    store_feed(raw(spark, [(payload("1", client="gone"), T), (payload("2", client="kept"), T)]), visit_rows(spark, (1, [1, 2], T)), out)
+    plans, replace = [], upkeep.replace_parts
+
+    def seen(spark, path, changes, version=None):
+        plans.extend(c.rows._jdf.queryExecution().executedPlan().toString() for c in changes if c.table == "hits" and c.in_place)
+        replace(spark, path, changes, version)
+
+    monkeypatch.setattr(upkeep, "replace_parts", seen)
+    erase_clients(out, spark.createDataFrame([("gone",)], "client_id string"))
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert [r["client_id"] for r in read_parts(spark, f"{out}/log", "hits").collect()] == ["kept"]
+
+
 def test_report_refresh_rewrites_only_changed_days(spark):
     none = visit_rows(spark)
     mart = lambda *hits: cs.full_mart(raw(spark, [(payload(w, client=c, isPageView=1, date=str(d)), T) for w, c, d in hits]), none)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tidewater.plans import clickstream as cs
 from tidewater.sources.day_table import days_of_keys, delete_keys, read_days, replace_days, upsert_days
 from tidewater.sources.parted_table import Change, manifest, read_parts, replace_parts
-from tidewater.sources.sinks import stage
+from tidewater.sources.sinks import is_small, stage
+
+
+#: Broken payloads that may be sent to every executor, at most about a kilobyte each.
+TAINTED_ROWS = 50_000
 
 
 def repair_visits(mart_path: str, visits: DataFrame, feed: str = "visits",
@@ -78,6 +82,9 @@ def erase_clients(path: str, clients: DataFrame) -> DataFrame:
     """
     spark, log = clients.sparkSession, f"{path}/log"
     clients = stage(clients.select("client_id").distinct())
+    # Whole rows then stay where they are while the erased ones are picked out.
+    small = is_small(clients)
+    clients = F.broadcast(clients) if small else clients
     hits = read_parts(spark, log, "hits")
     sent = stage(hits.join(clients, "client_id", "left_semi").select("watch_id", _load_day().alias("day")).distinct())
     tainted = stage(hits.where("client_id IS NULL").select("data", _load_day().alias("day"), F.explode(words_of_payload(F.col("data"))).alias("client_id"))
@@ -92,14 +99,18 @@ def erase_clients(path: str, clients: DataFrame) -> DataFrame:
     hit_days = {r["day"] for r in sent.select("day").union(tainted.select("day")).distinct().collect()}
     visit_days = {r[0] for r in gone.select(F.explode("_days")).distinct().collect()}
 
-    rows = (read_parts(spark, log, "hits", hit_days).join(clients, "client_id", "left_anti")
-            .join(tainted.select("data"), "data", "left_anti").select(*hits.columns))
+    # Few rows are broken, and only they can be tainted: they alone are compared by their payload.
+    stored = read_parts(spark, log, "hits", hit_days).select(*hits.columns)
+    valid = stored.where("client_id IS NOT NULL").join(clients, "client_id", "left_anti").select(*hits.columns)
+    few = is_small(tainted, TAINTED_ROWS)
+    payloads = F.broadcast(tainted.select("data")) if few else tainted.select("data")
+    broken = stored.where("client_id IS NULL").join(payloads, "data", "left_anti").select(*hits.columns)
     left = F.filter("watch_ids", lambda x: x.isNull() | ~F.array_contains(F.col("_ids"), x))
     cleaned = (read_parts(spark, log, "visits", visit_days).join(gone, "visit_id", "left")
                .withColumn("_left", F.when(F.col("_ids").isNull(), F.col("watch_ids")).otherwise(left))
                .where(F.col("_ids").isNull() | (F.size("_left") > 0) | (F.size("watch_ids") == 0) | F.col("watch_ids").isNull())
                .withColumn("watch_ids", F.col("_left")).select(*visits.columns))
-    replace_parts(spark, log, [Change("hits", rows, _load_day(), hit_days), Change("visits", cleaned, _load_day(), visit_days)])
+    replace_parts(spark, log, [Change("hits", valid.unionByName(broken), _load_day(), hit_days, small and few), Change("visits", cleaned, _load_day(), visit_days)])
     delete_keys(clients, f"{path}/mart")
     return read_parts(spark, log, "visits")
 

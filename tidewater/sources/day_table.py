@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.sources.parted_table import Change, bucket, manifest, read_parts, replace_parts
-from tidewater.sources.sinks import stage
+from tidewater.sources.sinks import is_small, stage
 from tidewater.sources.tables import values_table
 
 #: Buckets of the key index. A table keeps the number it was first written with.
@@ -29,8 +29,8 @@ def read_days(spark: SparkSession, table_path: str, days: Collection[dt.date] |
     return read_parts(spark, table_path, "rows", _names(days))
 
 
-def _of_days(rows: DataFrame, days: Collection[dt.date], date_col: str) -> Change:
-    return Change("rows", rows, F.col(date_col).cast("string"), _names(days) or set())
+def _of_days(rows: DataFrame, days: Collection[dt.date], date_col: str, in_place: bool = False) -> Change:
+    return Change("rows", rows, F.col(date_col).cast("string"), _names(days) or set(), in_place)
 
 
 def replace_days(rows: DataFrame, days: Collection[dt.date], table_path: str, date_col: str = "date") -> None:
@@ -93,7 +93,7 @@ def upsert_days(batch: DataFrame, table_path: str, keys: Sequence[str], date_col
 def delete_keys(gone: DataFrame, table_path: str, buckets: int = INDEX_BUCKETS) -> None:
     """Delete all rows whose keys match a row of ``gone``, which has one or more of the key columns.
 
-    Only the days and index buckets that hold such rows are rewritten.
+    ``gone`` is read several times. Only the days and index buckets that hold such rows are rewritten.
     """
     spark, on = gone.sparkSession, gone.columns
     index = read_parts(spark, table_path, "index")
@@ -104,7 +104,9 @@ def delete_keys(gone: DataFrame, table_path: str, buckets: int = INDEX_BUCKETS)
     if not places:
         return
     days, touched = {r["day"] for r in places}, {r["bucket"] for r in places}
+    small = is_small(gone)
+    gone = F.broadcast(gone) if small else gone
     left = lambda rows: rows.join(gone, on, "left_anti").select(*rows.columns)
     rows = left(read_days(spark, table_path, days))
-    replace_parts(spark, table_path, [_of_days(rows, days, "date"),
-                                      Change("index", left(read_parts(spark, table_path, "index", touched)), by_first_key, touched)])
+    replace_parts(spark, table_path, [_of_days(rows, days, "date", small),
+                                      Change("index", left(read_parts(spark, table_path, "index", touched)), by_first_key, touched, small)])

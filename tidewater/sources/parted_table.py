@@ -30,11 +30,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Change:
-    """New rows of ``table`` for all of ``parts``; ``part`` tells which part a row is of."""
+    """New rows of ``table`` for all of ``parts``; ``part`` tells which part a row is of.
+
+    Rows that were read from the same parts and not shuffled since are ``in_place``: they lie
+    together by part already and are written without a shuffle.
+    """
     table: str
     rows: DataFrame
     part: Column
     parts: Collection[str]
+    in_place: bool = False
 
 
 def bucket(key: str, buckets: int) -> Column:
@@ -63,7 +68,8 @@ def read_parts(spark: SparkSession, path: str, table: str, parts: Collection[str
 def _write(spark: SparkSession, path: str, change: Change) -> dict[tuple[str, str], Part]:
     # Rebalancing gathers a part's rows into few files, yet splits a part that is very large.
     folder = f"{path.rstrip('/')}/data/{change.table}-{uuid.uuid4().hex[:12]}"
-    (change.rows.withColumn("_part", change.part).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder))
+    rows = change.rows.withColumn("_part", change.part)
+    (rows if change.in_place else rows.hint("rebalance", "_part")).write.partitionBy("_part").parquet(folder)
     fs, root, _ = _fs(spark, folder)
     found = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
     if not found:
