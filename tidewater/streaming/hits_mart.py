@@ -67,7 +67,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_root: str, feed: str =
         links = stored("links", mart_parts, new_links).join(changed, "visit_id", "left_anti").unionByName(new_links)
 
         hits = incoming.drop("meta_checkpoint")
-        latest = cs.latest_version(stored("mart", mart_parts, hits).unionByName(hits), cluster_by_watch=False)
+        latest = cs.latest_version(stored("mart", mart_parts, hits).unionByName(hits))
         mart = cs.attach_visits(latest, cs.visit_of_hit(links, feed), process_code, keep=("data",))
         by_watch = bucket("watch_id", buckets)
         replace_parts(spark, state_root, [
