@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,29 @@ def test_tokens_equal_the_library(spark, documents, odd_texts):
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def peak_bytes(work):
+    """What ``work`` returns, and the most memory that Python objects and arrays took meanwhile."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_table_of_characters_is_built_in_little_memory():
+    kinds, peak = peak_bytes(bpe.character_kinds)
+    assert [kinds[ord(c)] for c in " aß½_\U0001d7d8\U00020000"] == [bpe.SPACE, bpe.LETTER, bpe.LETTER, bpe.NUMBER, bpe.OTHER, bpe.NUMBER, bpe.LETTER]
+    assert peak < 32 << 20
+
+
+def test_a_sample_of_labelled_texts_is_held_once(spark):
+    rng = random.Random(12)
+    rows = spark.createDataFrame([(i, words(rng, 20), "ab"[i % 2]) for i in range(1000)], "doc_id long, text string, lang string")
+    (lang, x), peak = peak_bytes(lambda: language._sample(rows, "doc_id", "text", "lang", 1000))
+    assert Counter(lang) == {"a": 500, "b": 500} and np.allclose(x.sum(1), language._SCALE)
+    assert peak < 1.5 * x.nbytes
+
+
 def test_repeated_bytes_equal_brute_force(documents, odd_texts):
     size, seen = 60, Counter()
     raw = {i: (t or "").encode() for i, t in odd_texts}

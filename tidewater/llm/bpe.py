@@ -39,7 +39,8 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 def character_kinds() -> np.ndarray:
     """The kind of every Unicode character."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    # Decoded from one array: a string object for each character would take a hundred megabytes.
+    everything = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
     for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for run in regex.finditer(pattern, everything):
             kinds[ord(run[0][0]):ord(run[0][-1]) + 1] = kind

@@ -15,10 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.flat import LOWER, WORD_BYTES, FlatTexts, flat_texts
+from tidewater.llm.flat import LOWER, WORD_BYTES, FlatTexts, flat_texts, list_column
 from tidewater.llm.heldout import held_out, learnable
 from tidewater.sources.tables import read_table
 
@@ -127,11 +128,19 @@ def _sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows
                 bucket, owner = sequence_buckets(texts)
                 x = np.bincount(owner * wide + bucket, minlength=len(texts) * wide).reshape(-1, wide)
                 x = (x * (_SCALE / np.maximum(1, x.sum(1, keepdims=True)))).astype(np.float32)
+                text, some = np.nonzero(x)
+                size = np.bincount(text, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array([r.tobytes() for r in x], pa.binary())], ["lang", "x"])
-
-    table = drawn.select(lang_col, text_col).mapInArrow(features, "lang string, x binary").toArrow()
-    x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, wide)
+                    [batch.column(0).slice(at, len(texts)), list_column(some.astype(np.int16), size, pa.int16()),
+                     list_column(x[text, some], size, pa.float32())], ["lang", "buckets", "shares"])
+
+    table = drawn.select(lang_col, text_col).mapInArrow(
+        features, "lang string, buckets array<smallint>, shares array<float>").toArrow()
+    x, at = np.zeros((len(table), wide), np.float32), 0
+    for batch in table.to_batches():
+        row = at + np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column(1)).to_numpy())
+        x[row, batch.column(1).flatten().to_numpy()] = batch.column(2).flatten().to_numpy()
+        at += len(batch)
     return np.array(table["lang"].to_pylist(), object), x
 
 
