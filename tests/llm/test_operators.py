@@ -10,12 +10,14 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidewater.llm import bpe, buckets, contamination, language, lines, quotations, repeats, sharding, similarity, toxicity, vectors
+from tidewater.llm.flat import flat_texts
 from tidewater.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, key string, n int, item string"
@@ -273,3 +275,15 @@ def test_empty_tables_give_empty_results(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).isEmpty()
     assert quotations.reply_ordered(spark.createDataFrame([], "conv_id long, turn long, text string")).isEmpty()
     assert language.fit_languages(none.withColumn("lang", F.lit("en"))) is None
+
+
+@pytest.mark.parametrize("work", [
+    lambda texts: [len(lines.winnowed_lines(run, 50, 25)[0]) for _, run in flat_texts(texts)],
+    lambda texts: [len(similarity.shingle_sets(run)[0]) for _, run in flat_texts(texts)],
+    lambda texts: [len(batch) for batch in bpe._encoder(bpe.WordBpe(bpe.read_vocabulary(os.environ["TOKENIZER_DIR"])))(
+        [pa.record_batch([pa.array(range(len(texts))), texts], ["id", "text"])])],
+], ids=["lines", "shingles", "tokens"])
+def test_a_batch_of_texts_is_worked_on_in_little_memory(work):
+    texts = pa.array([words(random.Random(i), 300) for i in range(1000)])
+    fewer = peak_bytes(lambda: work(texts.slice(0, 100)))[1]
+    assert peak_bytes(lambda: work(texts))[1] < fewer + (8 << 20)

@@ -27,8 +27,8 @@ from tidewater.sources.tables import read_table
 #: Words that a task remembers before it starts afresh; bounds memory, not results.
 REMEMBERED_WORDS = 200_000
 #: Bytes of text, or tokens, that are worked on at once.
-BATCH_BYTES = 1 << 19
-BATCH_TOKENS = 1 << 17
+BATCH_BYTES = 1 << 17
+BATCH_TOKENS = 1 << 15
 
 #: Kinds of characters that words are cut by.
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -243,6 +243,7 @@ def _runs_of(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield a, b
+    pa.default_memory_pool().release_unused()  # else the worker holds what Arrow has freed
 
 
 def _encoder(bpe: WordBpe):

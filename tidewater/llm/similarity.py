@@ -33,7 +33,7 @@ FIRST_SPLITS, MOST_SPLITS = 2, 4
 #: Share of the missed pairs that never meet after the first splits; the others part in large buckets.
 NEVER_MET = 0.6
 #: Shingles that are hashed at once; bounds a task's memory, not the results.
-SHINGLES_AT_ONCE = 1 << 18
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def runs_needed(missed: float = MISSED, splits: int = FIRST_SPLITS) -> int:
