@@ -118,6 +118,26 @@ def test_repeated_bytes_equal_brute_force(documents, odd_texts):
         assert bytes(row.kept) == bytes(np.frombuffer(b, np.uint8)[~gone]), row.doc_id
 
 
+def test_ranges_of_one_common_hash_are_not_gathered_in_one_task(spark):
+    # Rows as few as these would be joined without a shuffle.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    rows = spark.range(0, 20_000, 1, 8).selectExpr(
+        "id as key", "0 as anchor", "0 as low", "0 as high", "if(id % 10 = 0, id div 20, -1) as part",
+        "case when id % 10 = 0 then id div 20 when id % 10 < 4 then -1 when id % 10 < 7 then -id end as whole")
+    try:
+        settled, rest = repeats._judged(rows)
+    finally:
+        spark.conf.set(name, before)
+    assert {r.key for r in settled.collect()} == {i for i in range(20_000) if i % 10 < 4}
+    # One row stands for the 6,000 that are equal as a whole.
+    assert sorted(r.key for r in rest.collect()) == [1] + [i for i in range(20_000) if i % 10 > 3]
+    # One file for each task that wrote rows.
+    sizes = [r["count"] for r in settled.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_similar_texts_equal_all_pairs(documents, odd_texts):
     sets = {}
     for i, t in odd_texts:
